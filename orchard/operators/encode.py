@@ -166,17 +166,22 @@ def indicator_columns(df: DataFrame, kept: dict[str, list[str]], drop_source: bo
             if name in seen:
                 raise ValueError(f"indicator name collision: {seen[name]} and {(feature, label)} both give {name!r}")
             seen[name] = (feature, label)
-            new.append(F.col(feature).eqNullSafe(F.lit(label)).cast("int").alias(name))
+            new.append(equals_label(F.col(feature), label).alias(name))
     return df.select(*cols, *new)
 
 
+def equals_label(value: Column, label: str | None) -> Column:
+    """1 when the value equals the label exactly, else 0. Null never matches, and a
+    missing (null) label matches nothing."""
+    if label is None:
+        return F.lit(0)
+    return F.coalesce((value == F.lit(label)).cast("int"), F.lit(0))
+
+
 def declared_indicators(df: DataFrame, group: FeatureGroup) -> list[Column]:
     """The group's indicator columns: 1 when the source value equals the declared label
     exactly, else 0 (null, unseen, baseline and case or spacing variants)."""
-    return [
-        F.col(ind.source_column).eqNullSafe(F.lit(ind.label)).cast("int").alias(ind.name)
-        for ind in group.indicators
-    ]
+    return [equals_label(F.col(ind.source_column), ind.label).alias(ind.name) for ind in group.indicators]
 
 
 def vocabulary_drift(df: DataFrame, declared: DataFrame, columns: Sequence[str] = CATEGORICALS, null_label: str = "N/A") -> DataFrame:
