@@ -15,5 +15,5 @@ def indicator_name(feature: Column, label: Column) -> Column:
 
 
 def indicator_name_text(feature: str, label: str) -> str:
-    """The same rule for names known on the driver, such as declared labels."""
+    """The same rule for names known up front, such as declared labels."""
     return f"{feature}_{label}".replace(" ", "_").lower()

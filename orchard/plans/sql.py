@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL statements of the queries.
+"""Building blocks for the SQL statements that state what the queries return.
 
 The statements are plain SQL over views named like the tables. The version order is
 spelled out column by column: newest write first, then event-time text, then the whole

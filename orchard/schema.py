@@ -1,4 +1,4 @@
-"""Column contracts of the raw customer records and of the feature log.
+"""Column layouts of the raw customer records and of the feature log.
 
 The raw record and the audit columns are fixed by the data model. The feature
 columns of a log come from a declared feature group (see ``FeatureGroup``), which is
