@@ -14,9 +14,10 @@ before ranking, so later versions and later tombstones are invisible.
 Plans. The top-1 per key is a ``row_number() == 1`` filter, which Spark plans as a
 ``WindowGroupLimit`` on both sides of the shuffle: each map task keeps one row per key
 before the exchange, so a key holding a large share of the log (the imputed ``N/A`` key)
-costs one row per task, not one task for all of its rows. Where the latest version is
-needed next to other per-key aggregates, it is taken as the maximum of a struct in the
-version order, which is an aggregate with map-side partial evaluation.
+costs one row per task, not one task for all of its rows. Per-key summaries join that
+top-1 to an ordinary aggregation; both are partitioned by key, so the join adds no
+shuffle. Snapshots at several cutoffs take the top-1 per key and cutoff the same way
+and then combine at most one row per key and cutoff.
 """
 
 from __future__ import annotations
@@ -87,11 +88,8 @@ def enrich_requests(snapshot: DataFrame, requests: DataFrame, key: str = KEY) ->
 
 def key_states(log: DataFrame, key: str = KEY) -> DataFrame:
     """``(key, live)`` for every key in the log, from its first-ranked version."""
-    best = F.max(latest_struct(log.columns)).alias("_best")
-    deleted_idx = log.columns.index(DELETED)
-    return log.groupBy(key).agg(best).select(
-        key, F.coalesce(F.col("_best").getField(f"_c{deleted_idx}") == F.lit(False), F.lit(False)).alias("live")
-    )
+    latest = latest_versions(log, key)
+    return latest.select(key, F.coalesce(F.col(DELETED) == F.lit(False), F.lit(False)).alias("live"))
 
 
 def unscorable_requests(log: DataFrame, requests: DataFrame, key: str = KEY) -> DataFrame:
@@ -107,35 +105,65 @@ def unscorable_requests(log: DataFrame, requests: DataFrame, key: str = KEY) ->
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
 
 
+def cutoff_tag(cutoffs: Sequence[str], time_col: str = EVENT_TIME) -> Column:
+    """Index of the first of the ascending ``cutoffs`` a version's event time falls under
+    (null when it is after the last one)."""
+    tag = F.lit(None).cast("int")
+    for i in reversed(range(len(cutoffs))):
+        tag = F.when(F.col(time_col) <= F.lit(cutoffs[i]), F.lit(i)).otherwise(tag)
+    return tag
+
+
+def states_at_cutoffs(log: DataFrame, cutoffs: Sequence[str], key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
+    """``(key, _tag, _next, _state)``: a key's first-ranked version as of cutoff ``_tag``,
+    which stays its state up to (not including) cutoff ``_next``.
+
+    Each version is tagged with the first cutoff it falls under; the top-1 per
+    ``(key, tag)`` is a ``WindowGroupLimit`` (one row per key and tag leaves each map task,
+    so a hot key shrinks before the shuffle); a running maximum of the version struct over
+    the key's few tags then gives its state at every later cutoff.
+    """
+    cols = log.columns
+    tagged = log.withColumn("_tag", cutoff_tag(cutoffs, time_col)).where(F.col("_tag").isNotNull())
+    per_tag = Window.partitionBy(key, "_tag").orderBy(*version_order(cols))
+    tops = tagged.withColumn("_rn", F.row_number().over(per_tag)).where(F.col("_rn") == 1)
+    by_key = Window.partitionBy(key).orderBy("_tag")
+    return tops.select(
+        key,
+        "_tag",
+        F.coalesce(F.lead("_tag").over(by_key), F.lit(len(cutoffs))).alias("_next"),
+        F.max(latest_struct(cols)).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_state"),
+    )
+
+
+def _is_live(state: Column, cols: Sequence[str]) -> Column:
+    return F.coalesce(state.getField(f"_c{list(cols).index(DELETED)}") == F.lit(False), F.lit(False))
+
+
 def snapshot_changes(log: DataFrame, cutoff_a: str, cutoff_b: str, key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
     """Keys ``added``, ``removed`` or ``updated`` between the as-of snapshots at two cutoffs.
 
-    Both snapshots come from one aggregation: the latest version under each cutoff is the
-    maximum of the version struct over the rows that pass it.
+    Both snapshots come from one pass: the key's state at each cutoff (``states_at_cutoffs``)
+    is compared column by column, null-safe.
     """
     cols = log.columns
-    deleted_idx = cols.index(DELETED)
-    lo, hi = sorted([cutoff_a, cutoff_b])
-    s = latest_struct(cols)
-    states = (
-        log.where(F.col(time_col) <= F.lit(hi))
-        .groupBy(key)
-        .agg(
-            F.max(F.when(F.col(time_col) <= F.lit(cutoff_a), s)).alias("_a"),
-            F.max(F.when(F.col(time_col) <= F.lit(cutoff_b), s)).alias("_b"),
-        )
-    )
+    ordered = sorted({cutoff_a, cutoff_b})
+    ia, ib = ordered.index(cutoff_a), ordered.index(cutoff_b)
 
-    def live(c: str) -> Column:
-        return F.coalesce(F.col(c).getField(f"_c{deleted_idx}") == F.lit(False), F.lit(False))
+    def state_at(i: int) -> Column:
+        return F.max(F.when((F.col("_tag") <= i) & (F.col("_next") > i), F.col("_state")))
 
+    states = states_at_cutoffs(log, ordered, key, time_col).groupBy(key).agg(
+        state_at(ia).alias("_a"), state_at(ib).alias("_b")
+    )
+    live_a, live_b = _is_live(F.col("_a"), cols), _is_live(F.col("_b"), cols)
     differs = F.lit(False)
     for i in range(len(cols)):
         differs = differs | ~F.col("_a").getField(f"_c{i}").eqNullSafe(F.col("_b").getField(f"_c{i}"))
     change = (
-        F.when(live("_b") & ~live("_a"), F.lit("added"))
-        .when(live("_a") & ~live("_b"), F.lit("removed"))
-        .when(live("_a") & live("_b") & differs, F.lit("updated"))
+        F.when(live_b & ~live_a, F.lit("added"))
+        .when(live_a & ~live_b, F.lit("removed"))
+        .when(live_a & live_b & differs, F.lit("updated"))
     )
     return states.select(key, change.alias("change")).where(F.col("change").isNotNull())
 
@@ -151,39 +179,16 @@ def month_end_cutoffs(year: int) -> list[tuple[str, str]]:
 
 
 def live_count_by_cutoffs(log: DataFrame, cutoffs: Sequence[tuple[str, str]], key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
-    """``(period, live_customers)``: keys live in the as-of snapshot at each ascending cutoff.
-
-    One pass instead of one snapshot per cutoff: each version is tagged with the first
-    cutoff it falls under; the latest version per ``(key, tag)`` is aggregated with
-    map-side partial evaluation (so a hot key shrinks before the shuffle); a running
-    maximum over each key's few tags gives its state at every cutoff, and each state is
-    counted over the cutoffs it spans.
-    """
+    """``(period, live_customers)``: keys live in the as-of snapshot at each ascending cutoff,
+    in one pass over the log (``states_at_cutoffs``) instead of one snapshot per cutoff.
+    Each live state is counted over the cutoffs it spans."""
     cols = log.columns
-    deleted_idx = cols.index(DELETED)
-    n = len(cutoffs)
-    tag = F.lit(None).cast("int")
-    for i in reversed(range(n)):
-        tag = F.when(F.col(time_col) <= F.lit(cutoffs[i][1]), F.lit(i)).otherwise(tag)
-    per_tag = (
-        log.withColumn("_tag", tag)
-        .where(F.col("_tag").isNotNull())
-        .groupBy(key, "_tag")
-        .agg(F.max(latest_struct(cols)).alias("_best"))
-    )
-    w = Window.partitionBy(key).orderBy("_tag")
-    running = per_tag.select(
-        key,
-        "_tag",
-        F.max("_best").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_state"),
-        F.coalesce(F.lead("_tag").over(w), F.lit(n)).alias("_next"),
-    )
-    spans = running.where(F.col("_state").getField(f"_c{deleted_idx}") == F.lit(False)).select(
+    states = states_at_cutoffs(log, [c for _, c in cutoffs], key, time_col)
+    spans = states.where(_is_live(F.col("_state"), cols)).select(
         F.explode(F.sequence(F.col("_tag"), F.col("_next") - 1)).alias("_i")
     )
     counts = spans.groupBy("_i").agg(F.count(F.lit(1)).alias("live_customers"))
-    spark = log.sparkSession
-    periods = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(cutoffs)], "_i int, period string")
+    periods = log.sparkSession.createDataFrame([(i, p) for i, (p, _) in enumerate(cutoffs)], "_i int, period string")
     return periods.join(counts, "_i", "left").select(
         "period", F.coalesce("live_customers", F.lit(0)).cast("long").alias("live_customers")
     )
@@ -192,41 +197,23 @@ def live_count_by_cutoffs(log: DataFrame, cutoffs: Sequence[tuple[str, str]], ke
 def version_history(log: DataFrame, key: str = KEY) -> DataFrame:
     """Per key: versions, distinct write times, event-time range, tombstones and liveness.
 
-    Two aggregation levels, ``(key, write_time)`` then ``key``, both with partial
-    evaluation, so the distinct count needs no separate pass.
+    The counts are one aggregation by key; liveness comes from the first-ranked version
+    (``WindowGroupLimit``); both are partitioned by key, so the join adds no shuffle.
     """
-    cols = log.columns
-    deleted_idx = cols.index(DELETED)
-    per_write = log.groupBy(key, WRITE_TIME).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(EVENT_TIME).alias("_first"),
-        F.max(EVENT_TIME).alias("_last"),
-        F.count_if(F.col(DELETED)).alias("_tomb"),
-        F.max(latest_struct(cols)).alias("_best"),
+    counts = log.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct(WRITE_TIME).alias("distinct_write_times"),
+        F.min(EVENT_TIME).alias("first_created_time"),
+        F.max(EVENT_TIME).alias("last_created_time"),
+        F.count_if(F.col(DELETED)).alias("tombstones"),
     )
-    per_key = per_write.groupBy(key).agg(
-        F.sum("_n").alias("versions"),
-        F.count(F.col(WRITE_TIME)).alias("distinct_write_times"),
-        F.min("_first").alias("first_created_time"),
-        F.max("_last").alias("last_created_time"),
-        F.sum("_tomb").alias("tombstones"),
-        F.max("_best").alias("_best"),
-    )
-    return per_key.select(
-        key,
-        F.col("versions").cast("long"),
-        F.col("distinct_write_times").cast("long"),
-        "first_created_time",
-        "last_created_time",
-        F.col("tombstones").cast("long"),
-        F.coalesce(F.col("_best").getField(f"_c{deleted_idx}") == F.lit(False), F.lit(False)).alias("live"),
+    return counts.join(key_states(log, key), key).select(
+        key, "versions", "distinct_write_times", "first_created_time", "last_created_time", "tombstones", "live"
     )
 
 
 def late_writes(log: DataFrame, key: str = KEY) -> DataFrame:
     """Keys whose first-ranked (newest written) version is not their newest event."""
-    best = log.groupBy(key).agg(
-        F.max(latest_struct(log.columns)).getField("_t").alias("latest_written_created_time"),
-        F.max(EVENT_TIME).alias("max_created_time"),
-    )
-    return best.where(F.col("latest_written_created_time") < F.col("max_created_time"))
+    latest = latest_versions(log, key).select(key, F.col(EVENT_TIME).alias("latest_written_created_time"))
+    newest = log.groupBy(key).agg(F.max(EVENT_TIME).alias("max_created_time"))
+    return latest.join(newest, key).where(F.col("latest_written_created_time") < F.col("max_created_time"))
