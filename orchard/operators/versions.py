@@ -52,10 +52,32 @@ def latest_fields(struct_col: Column, columns: Sequence[str]) -> list[Column]:
     return [struct_col.getField(f"_c{i}").alias(c) for i, c in enumerate(columns)]
 
 
-def rank_versions(log: DataFrame, key: str = KEY, name: str = RANK) -> DataFrame:
-    """Every version with its 1-based position among its key's versions, newest first."""
-    w = Window.partitionBy(key).orderBy(*version_order(log.columns))
-    return log.withColumn(name, F.row_number().over(w))
+def rank_versions(log: DataFrame, key: str = KEY, name: str = RANK, partitions: int | None = None) -> DataFrame:
+    """Every version with its 1-based position among its key's versions, newest first.
+
+    A window per key would put all of a key's versions in one task, and one key may hold a
+    large share of the log. Instead the log is range-partitioned on (key, version order),
+    so a hot key's versions spread over consecutive partitions, and sorted within each
+    partition. A row's position is its offset inside its (partition, key) run plus the
+    number of the key's rows in earlier partitions, taken from a small aggregate with one
+    row per (partition, key) and a running sum over at most ``partitions`` rows per key.
+    """
+    spark = log.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(key).asc_nulls_first(), *version_order(log.columns)]
+    placed = (
+        log.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    runs = placed.groupBy("_pid", key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    p, r = placed.alias("p"), runs.alias("r")
+    joined = p.join(r, (F.col("p._pid") == F.col("r._pid")) & F.col(f"p.{key}").eqNullSafe(F.col(f"r.{key}")))
+    rank = (F.col("p._pos") - F.col("r._first") + F.col("r._before") + 1).cast("int")
+    return joined.select(*[F.col(f"p.{c}") for c in log.columns], rank.alias(name))
 
 
 def latest_versions(log: DataFrame, key: str = KEY) -> DataFrame:

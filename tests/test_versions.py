@@ -137,3 +137,20 @@ def test_snapshot_changes(spark):
     a, b = "2024-06-30T23:59:59.999Z", "2024-09-30T23:59:59.999Z"
     out = dict((r.customer_id, r.change) for r in versions.snapshot_changes(log, a, b).collect())
     assert out == {"added": "added", "removed": "removed", "updated": "updated"}
+
+
+def test_ranking_spreads_a_hot_key_and_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    # made-up log: one key holds a third of the rows, with ties on write time
+    rows = [("hot", i, "2024-01-01T00:00:00.000Z", i % 50, i % 7 == 0) for i in range(600)]
+    rows += [(f"k{i % 40}", i, "2024-02-01T00:00:00.000Z", i % 9, False) for i in range(1200)]
+    rows += [(None, 1, "2024-02-01T00:00:00.000Z", 1, False), (None, 2, "2024-02-01T00:00:00.000Z", 1, False)]
+    log = _log(spark, rows).repartition(5)
+    ranked = versions.rank_versions(log, partitions=6)
+    w = Window.partitionBy("customer_id").orderBy(*versions.version_order(log.columns))
+    plain = log.withColumn("version_rank", F.row_number().over(w))
+    assert ranked.exceptAll(plain).count() == 0 and plain.exceptAll(ranked).count() == 0
+    spread = log.repartitionByRange(6, F.col("customer_id").asc_nulls_first(), *versions.version_order(log.columns))
+    hot_parts = spread.where(F.col("customer_id") == "hot").select(F.spark_partition_id()).distinct().count()
+    assert hot_parts > 1
