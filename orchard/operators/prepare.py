@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from orchard.functions.time import epoch_millis, utc_iso_millis, utc_partition_values
-from orchard.schema import DELETED, EVENT_TIME, INVOCATION_TIME, NON_FEATURES, WRITE_TIME
+from orchard.schema import DELETED, EVENT_TIME, INVOCATION_TIME, NON_FEATURES, PARTITIONS, WRITE_TIME
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -78,9 +78,23 @@ def filter_as_of(log: DataFrame, cutoff: str, time_col: str = EVENT_TIME) -> Dat
     """Versions whose event-time text is at or before ``cutoff``, compared as text.
 
     The comparison is a plain string predicate, so it reaches the Parquet scan as a
-    pushed filter.
+    pushed filter. When the log carries its hour partitions, a second predicate on them
+    lets a partitioned log skip whole folders: partitions are the leading characters of
+    the event-time text, and text order keeps prefixes in order, so any version at or
+    before the cutoff lies in an hour partition at or before the cutoff's hour. The
+    predicate therefore never removes a row the text comparison keeps.
     """
-    return log.where(F.col(time_col) <= F.lit(cutoff))
+    kept = log.where(F.col(time_col) <= F.lit(cutoff))
+    if all(c in log.columns for c in PARTITIONS) and len(cutoff) >= 13:
+        kept = kept.where(partition_hour_text() <= F.lit(cutoff[:13]))
+    return kept
+
+
+def partition_hour_text() -> Column:
+    """``yyyy-MM-ddTHH`` spelled from the ``year``, ``month``, ``day``, ``hour`` partitions."""
+    return F.concat(
+        F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("-"), F.col("month"), F.lit("-"), F.col("day"), F.lit("T"), F.col("hour")
+    )
 
 
 def filter_label(df: DataFrame, value, label: str = "target") -> DataFrame:

@@ -102,3 +102,15 @@ def test_streaming_snapshot_ignores_arrival_order(spark, sf, scratch_dir):
     want = versions.latest_snapshot(log)
     got = table.live()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_as_of_cutoff_prunes_hour_partitions(spark, sf, scratch_dir):
+    log = read_table(spark, sf, "feature_log")
+    append_feature_log(log, scratch_dir)
+    stored = read_feature_log(spark, scratch_dir, log.schema)
+    cutoff = "2024-06-30T23:59:59.999Z"
+    snap = versions.snapshot_as_of(stored, cutoff)
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    want = versions.snapshot_as_of(log, cutoff)
+    assert snap.exceptAll(want).count() == 0 and want.exceptAll(snap).count() == 0
