@@ -61,15 +61,18 @@ def first_batch(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
 
 
 def collect_vocabulary(vocab: DataFrame, columns: Sequence[str], max_labels: int = DEFAULT_MAX_LABELS) -> dict[str, list[str]]:
-    """The fitted labels of each column in index order, size-checked before collecting."""
-    per_feature = vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).collect()
-    too_big = [r.feature for r in per_feature if r.k > max_labels]
-    if too_big:
-        raise ValueError(f"vocabulary of {too_big} exceeds {max_labels} labels")
-    rows = vocab.select("feature", "label", "idx").collect()
+    """The fitted labels of each column in index order.
+
+    At most ``max_labels`` labels per column are fetched (index order is known from the
+    fit, so the check needs no separate pass); a column with more is refused.
+    """
+    rows = vocab.where(F.col("idx") <= max_labels).select("feature", "label", "idx").collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r.feature, r.idx)):
         out.setdefault(r.feature, []).append(r.label)
+    too_big = sorted(f for f, labels in out.items() if len(labels) > max_labels)
+    if too_big:
+        raise ValueError(f"vocabulary of {too_big} exceeds {max_labels} labels")
     return out
 
 
@@ -127,29 +130,19 @@ def indicator_columns_long(df: DataFrame, kept: dict[str, list[str]], keep: Sequ
     """One ``(feature, label, column_name, value)`` row per input row and kept label.
 
     ``value`` is 1 when the row's category (null read as ``null_label``) equals the label
-    exactly. Baseline and unseen categories give all zeros.
+    exactly. Baseline and unseen categories give all zeros. Each row's categories are
+    joined to the kept labels of their column, a table bounded by the vocabulary size
+    check and therefore broadcast.
     """
-    cells = []
-    for feature, labels in kept.items():
-        value = F.coalesce(F.col(feature), F.lit(null_label))
-        for label in labels:
-            cells.append(
-                F.struct(
-                    F.lit(feature).alias("feature"),
-                    F.lit(label).alias("label"),
-                    indicator_name(F.lit(feature), F.lit(label)).alias("column_name"),
-                    (value == F.lit(label)).cast("int").alias("value"),
-                )
-            )
-    if not cells:
-        return df.select(*keep).limit(0).select(
-            *keep,
-            F.lit(None).cast("string").alias("feature"),
-            F.lit(None).cast("string").alias("label"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("int").alias("value"),
-        )
-    return df.select(*keep, F.inline(F.array(*cells)))
+    spark = df.sparkSession
+    labels = spark.createDataFrame(
+        [(f, lab) for f, labs in kept.items() for lab in labs], "feature string, label string"
+    ).withColumn("column_name", indicator_name(F.col("feature"), F.col("label")))
+    pairs = category_pairs(df, list(kept), null_label, keep=keep).withColumnRenamed("label", "_value")
+    joined = pairs.join(F.broadcast(labels), "feature")
+    return joined.select(
+        *keep, "feature", "label", "column_name", (F.col("_value") == F.col("label")).cast("int").alias("value")
+    )
 
 
 def indicator_columns(df: DataFrame, kept: dict[str, list[str]], drop_source: bool = True) -> DataFrame:

@@ -101,6 +101,23 @@ def snapshot_as_of(log: DataFrame, cutoff: str, key: str = KEY, time_col: str =
     return latest_snapshot(filter_as_of(log, cutoff, time_col), key)
 
 
+BROADCAST_IDS = 1_000_000
+
+
+def restrict_to_requested(log: DataFrame, requests: DataFrame, key: str = KEY, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The log's versions of requested keys only, when that filter is cheap.
+
+    Ranking is per key, so dropping other keys' versions before ranking changes nothing.
+    The distinct requested ids are counted first (stopping past ``broadcast_ids``); only
+    when they fit that bound are they broadcast into a semi join, so just the requested
+    keys' versions are shuffled and ranked. Larger request lists leave the log whole.
+    """
+    ids = requests.select(key).where(F.col(key).isNotNull()).distinct()
+    if ids.limit(broadcast_ids + 1).count() <= broadcast_ids:
+        return log.join(F.broadcast(ids), key, "left_semi")
+    return log
+
+
 def enrich_requests(snapshot: DataFrame, requests: DataFrame, key: str = KEY) -> DataFrame:
     """One feature row per request row whose id is a live key (an inner join, not a semi
     join: an id requested twice gives two rows). Null, unknown and hidden ids give none."""
@@ -108,16 +125,22 @@ def enrich_requests(snapshot: DataFrame, requests: DataFrame, key: str = KEY) ->
     return snapshot.join(wanted, key, "inner").select(*snapshot.columns)
 
 
+def enrich_from_log(log: DataFrame, requests: DataFrame, key: str = KEY, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Requests enriched with the current live snapshot of the log."""
+    snapshot = latest_snapshot(restrict_to_requested(log, requests, key, broadcast_ids), key)
+    return enrich_requests(snapshot, requests, key)
+
+
 def key_states(log: DataFrame, key: str = KEY) -> DataFrame:
     """``(key, live)`` for every key in the log, from its first-ranked version."""
     latest = latest_versions(log, key)
     return latest.select(key, F.coalesce(F.col(DELETED) == F.lit(False), F.lit(False)).alias("live"))
 
 
-def unscorable_requests(log: DataFrame, requests: DataFrame, key: str = KEY) -> DataFrame:
+def unscorable_requests(log: DataFrame, requests: DataFrame, key: str = KEY, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """Request rows that get no features, with ``reason`` ``null_id``, ``unknown_id`` or
     ``not_live``. Ids are compared exactly."""
-    states = key_states(log, key)
+    states = key_states(restrict_to_requested(log, requests, key, broadcast_ids), key)
     joined = requests.join(states, key, "left")
     reason = (
         F.when(F.col(key).isNull(), F.lit("null_id"))

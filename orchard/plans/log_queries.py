@@ -97,8 +97,7 @@ ENRICH_REQUESTS_SQL = (
 
 def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
     """One current live feature row per request row whose id is a live customer."""
-    snap = versions.latest_snapshot(_log(spark, root))
-    return versions.enrich_requests(snap, read_table(spark, root, "score_requests"))
+    return versions.enrich_from_log(_log(spark, root), read_table(spark, root, "score_requests"))
 
 
 UNSCORABLE_REQUESTS_SQL = f"""
