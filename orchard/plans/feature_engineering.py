@@ -15,8 +15,9 @@ rebalance that sizes the output files.
 
 Command line::
 
-    python -m orchard.plans.feature_engineering --landing PATH --defs PATH --log PATH \\
-        --quarantine PATH --run-id ID [--group customer-profile-v1] [--write-time ISO]
+    python -m orchard.plans.feature_engineering (--landing PATH | --csv PATH --landed-at ISO \\
+        [--batch-id N]) --defs PATH --log PATH --quarantine PATH --run-id ID \\
+        [--group customer-profile-v1] [--write-time ISO]
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from orchard.functions.time import epoch_millis, utc_iso_millis, utc_partition_v
 from orchard.operators.encode import declared_indicators
 from orchard.schema import CATEGORICALS, DELETED, EVENT_TIME, INVOCATION_TIME, KEY, LABEL, LOG_V1_FEATURES, WRITE_TIME, FeatureGroup
 from orchard.session import build_session, run_folder
+from orchard.sources.csv_files import landed_from_csv
 from orchard.sources.feature_log import append_feature_log, read_group_log
 from orchard.sources.tables import read_table
 
@@ -171,7 +173,11 @@ def append_feature_log_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
-    parser.add_argument("--landing", required=True, help="Parquet folder of landed raw rows")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="Parquet folder of landed raw rows (with batch_id, landed_at)")
+    source.add_argument("--csv", help="one landed CSV batch with a header line")
+    parser.add_argument("--batch-id", type=int, default=0, help="batch id of the CSV batch")
+    parser.add_argument("--landed-at", default=None, help="arrival time of the CSV batch, ISO-8601 UTC")
     parser.add_argument("--defs", required=True, help="Parquet folder of feature group declarations")
     parser.add_argument("--log", required=True, help="feature log folder to append to")
     parser.add_argument("--quarantine", required=True, help="folder for rows without an id")
@@ -180,9 +186,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--write-time", default=None, help="ISO time stamped as ingestion time (backfills)")
     args = parser.parse_args(argv)
     spark = build_session("feature-engineering")
+    if args.csv and not args.landed_at:
+        parser.error("--csv needs --landed-at")
+    landing = (
+        landed_from_csv(spark, args.csv, args.batch_id, args.landed_at) if args.csv else spark.read.parquet(args.landing)
+    )
     run = run_feature_engineering(
         spark,
-        spark.read.parquet(args.landing),
+        landing,
         spark.read.parquet(args.defs),
         args.log,
         args.quarantine,
