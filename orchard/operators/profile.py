@@ -110,23 +110,26 @@ def batch_summary(df: DataFrame, key: str = KEY, batch_col: str = "batch_id", ti
     """Per landing batch: earliest arrival, rows, null and distinct ids, repeated rows, and
     ``late`` when a batch with a larger id arrived earlier.
 
-    The lateness test is a suffix minimum over the per-batch rows (one row per batch).
+    Everything comes from the distinct rows with their copy counts (one aggregation over
+    all columns, partial per task), aggregated once more per batch. The lateness test is a
+    suffix minimum over the per-batch rows (one row per batch).
     """
-    repeats = repeat_counts(df, [batch_col])
-    per_batch = df.groupBy(batch_col).agg(
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_batch = per_row.groupBy(batch_col).agg(
         F.min(time_col).alias(time_col),
-        F.count_if(F.col(key).isNull()).cast("long").alias("null_ids"),
+        F.sum("_copies").cast("long").alias("rows"),
+        F.sum(F.when(F.col(key).isNull(), F.col("_copies")).otherwise(0)).cast("long").alias("null_ids"),
         F.count_distinct(F.col(key)).cast("long").alias("distinct_ids"),
+        F.count(F.lit(1)).cast("long").alias("_distinct_rows"),
     )
-    joined = per_batch.join(repeats, batch_col)
     later = Window.orderBy(F.col(batch_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.select(
+    return per_batch.select(
         batch_col,
         time_col,
         "rows",
         "null_ids",
         "distinct_ids",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),
         F.coalesce(F.min(time_col).over(later) < F.col(time_col), F.lit(False)).alias("late"),
     )
 
