@@ -8,12 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Work folders chosen for local sessions that name none, one per application.
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their run folders and lineage cuts below it, so on a cluster it must be
-    shared storage. Only when the session names none (a local session, as in tests) is a
-    fresh local folder created and registered.
+    shared storage. Only a local session without one (as in tests) gets a fresh local
+    folder; on a cluster a missing setting is an error rather than a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -22,8 +26,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
-        root = tempfile.mkdtemp(prefix="orchard-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
+        app = spark.sparkContext.applicationId
+        if app not in _local_roots:
+            _local_roots[app] = tempfile.mkdtemp(prefix="orchard-")
+        root = _local_roots[app]
     try:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
