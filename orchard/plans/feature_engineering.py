@@ -30,7 +30,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orchard.functions.time import epoch_millis, utc_iso_millis, utc_partition_values
 from orchard.operators.encode import declared_indicators
-from orchard.schema import CATEGORICALS, DELETED, EVENT_TIME, INVOCATION_TIME, KEY, LABEL, LOG_V1_FEATURES, WRITE_TIME, FeatureGroup
+from orchard.schema import (
+    CATEGORICALS,
+    DELETED,
+    EVENT_TIME,
+    INVOCATION_TIME,
+    KEY,
+    LABEL,
+    LANDING_SCHEMA,
+    LOG_V1_FEATURES,
+    WRITE_TIME,
+    FeatureGroup,
+)
 from orchard.session import build_session, run_folder
 from orchard.sources.csv_files import landed_from_csv
 from orchard.sources.feature_log import append_feature_log, read_group_log
@@ -44,6 +55,11 @@ def iso_to_epoch_millis(text: str) -> int:
     return int(datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp() * 1000)
 
 
+def conform_landing(landing: DataFrame) -> DataFrame:
+    """Landed rows under the declared landing schema: its columns, in its order and types."""
+    return landing.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields])
+
+
 def encode_landing(landing: DataFrame, group: FeatureGroup, time_col: str = "landed_at", write_millis: int | None = None) -> DataFrame:
     """Log rows, in the group's column order, for every landed row with a customer id."""
     at = F.col(time_col)
@@ -100,6 +116,7 @@ def run_feature_engineering(
     log files are never rewritten.
     """
     group = FeatureGroup.from_defs(defs, group_name)
+    landing = conform_landing(landing)
     millis = iso_to_epoch_millis(write_time) if write_time else None
     append_feature_log(encode_landing(landing, group, write_millis=millis), log_path)
     quarantined(landing).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(quarantine_path)

@@ -78,10 +78,19 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines, "requests").select("source_file", "line_no", _field(1).alias("customer_id"))
 
 
-def rejection_reason(fields: Column) -> Column:
+def integer_positions(group=None) -> tuple[int, ...]:
+    """1-based positions of the fields declared ``Integral``: the raw fields that feed a
+    measure of the feature group (the raw schema's integers without a group)."""
+    if group is None:
+        return INTEGER_POSITIONS
+    integral = {name for name, ftype, role in group.columns if ftype == "Integral" and role == "measure"}
+    return tuple(i + 1 for i, (name, _) in enumerate(RAW_FIELDS) if name in integral)
+
+
+def rejection_reason(fields: Column, positions: tuple[int, ...] = INTEGER_POSITIONS) -> Column:
     """The first validation rule a customer line breaks, or null when it conforms."""
     bad_int = F.lit(False)
-    for i in INTEGER_POSITIONS:
+    for i in positions:
         f = F.try_element_at(fields, F.lit(i))
         bad_int = bad_int | ((f != "") & ~is_strict_int(f))
     return (
@@ -91,16 +100,19 @@ def rejection_reason(fields: Column) -> Column:
     )
 
 
-def validate_customer_lines(lines: DataFrame) -> DataFrame:
-    """Customer data lines with their ``reason`` (null for lines that conform)."""
-    return data_lines(lines, "customers").withColumn("reason", rejection_reason(F.col("fields")))
+def validate_customer_lines(lines: DataFrame, group=None) -> DataFrame:
+    """Customer data lines with their ``reason`` (null for lines that conform), checked
+    against the types the feature group declares."""
+    positions = integer_positions(group)
+    return data_lines(lines, "customers").withColumn("reason", rejection_reason(F.col("fields"), positions))
 
 
-def conformed_rows(validated: DataFrame) -> DataFrame:
+def conformed_rows(validated: DataFrame, group=None) -> DataFrame:
     """Lines that conform, typed as the feature group's store types (integers as bigint)."""
+    positions = set(integer_positions(group))
     cols = [F.col("source_file"), F.col("line_no")]
-    for i, (name, dtype) in enumerate(RAW_FIELDS, start=1):
-        value = strict_int(_field(i)).cast("long") if dtype.typeName() == "integer" else _field(i)
+    for i, (name, _) in enumerate(RAW_FIELDS, start=1):
+        value = strict_int(_field(i)).cast("long") if i in positions else _field(i)
         cols.append(value.alias(name))
     return validated.where(F.col("reason").isNull()).select(*cols)
 
