@@ -150,16 +150,17 @@ def unscorable_requests(log: DataFrame, requests: DataFrame, key: str = KEY, bro
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
 
 
-def cutoff_tag(cutoffs: Sequence[str], time_col: str = EVENT_TIME) -> Column:
+def cutoff_tag(cutoffs: Sequence[str | None], time_col: str = EVENT_TIME) -> Column:
     """Index of the first of the ascending ``cutoffs`` a version's event time falls under
-    (null when it is after the last one)."""
+    (null when it is after the last one). A last cutoff of ``None`` takes every version."""
     tag = F.lit(None).cast("int")
     for i in reversed(range(len(cutoffs))):
-        tag = F.when(F.col(time_col) <= F.lit(cutoffs[i]), F.lit(i)).otherwise(tag)
+        under = F.lit(True) if cutoffs[i] is None else F.col(time_col) <= F.lit(cutoffs[i])
+        tag = F.when(under, F.lit(i)).otherwise(tag)
     return tag
 
 
-def states_at_cutoffs(log: DataFrame, cutoffs: Sequence[str], key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
+def states_at_cutoffs(log: DataFrame, cutoffs: Sequence[str | None], key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
     """``(key, _tag, _next, _state)``: a key's first-ranked version as of cutoff ``_tag``,
     which stays its state up to (not including) cutoff ``_next``.
 
@@ -262,3 +263,37 @@ def late_writes(log: DataFrame, key: str = KEY) -> DataFrame:
     latest = latest_versions(log, key).select(key, F.col(EVENT_TIME).alias("latest_written_created_time"))
     newest = log.groupBy(key).agg(F.max(EVENT_TIME).alias("max_created_time"))
     return latest.join(newest, key).where(F.col("latest_written_created_time") < F.col("max_created_time"))
+
+
+def feature_drift(log: DataFrame, cutoff: str, features: Sequence[str], key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
+    """Each feature's mean over the live snapshot as of ``cutoff`` and over the current
+    live snapshot, and the shift between them.
+
+    Both snapshots come from one pass (``states_at_cutoffs`` with the cutoff and no
+    cutoff) and all means from one aggregation, unpivoted to one row per feature.
+    """
+    cols = log.columns
+    states = states_at_cutoffs(log, [cutoff, None], key, time_col)
+    live = _is_live(F.col("_state"), cols)
+
+    def in_snapshot(i: int) -> Column:
+        return live & (F.col("_tag") <= i) & (F.col("_next") > i)
+
+    aggs = []
+    for f in features:
+        value = F.col("_state").getField(f"_c{cols.index(f)}").cast("double")
+        aggs.append(
+            F.struct(
+                F.avg(F.when(in_snapshot(0), value)).alias("snapshot_mean"),
+                F.avg(F.when(in_snapshot(1), value)).alias("current_mean"),
+            ).alias(f)
+        )
+    one_row = states.agg(*aggs)
+    stacked = ", ".join(f"'{f}', `{f}`" for f in features)
+    long = one_row.selectExpr(f"stack({len(features)}, {stacked}) as (feature, m)")
+    return long.select(
+        "feature",
+        F.col("m.snapshot_mean").alias("snapshot_mean"),
+        F.col("m.current_mean").alias("current_mean"),
+        (F.col("m.current_mean") - F.col("m.snapshot_mean")).alias("shift"),
+    )

@@ -238,3 +238,20 @@ def preview(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataFrame:
 
 ALL_LOG_ROWS_SQL = f"SELECT {LOG_COLUMNS_SQL} FROM feature_log"
 TRAINING_SNAPSHOT_SQL = live_snapshot_sql(f"created_time <= '{THIRD_QUARTER_END}'")
+
+
+# --- drift ----------------------------------------------------------------------------
+
+_TRAINING_SNAPSHOT = live_snapshot_sql(f"created_time <= '{THIRD_QUARTER_END}'")
+FEATURE_DRIFT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, (SELECT avg({f}::DOUBLE) FROM ({_TRAINING_SNAPSHOT}) a) AS snapshot_mean, "
+    f"(SELECT avg({f}::DOUBLE) FROM ({LATEST_SNAPSHOT_SQL}) b) AS current_mean, "
+    f"(SELECT avg({f}::DOUBLE) FROM ({LATEST_SNAPSHOT_SQL}) b) - (SELECT avg({f}::DOUBLE) FROM ({_TRAINING_SNAPSHOT}) a) AS shift"
+    for f in LOG_V1_FEATURES
+)
+
+
+def feature_drift(spark: SparkSession, root: str, cutoff: str = THIRD_QUARTER_END) -> DataFrame:
+    """How far each model feature's mean has moved since the training snapshot: its mean
+    over customers live as of the training cutoff against its mean over customers live now."""
+    return versions.feature_drift(_log(spark, root), cutoff, LOG_V1_FEATURES)
