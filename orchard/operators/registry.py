@@ -62,3 +62,17 @@ def best_runs(accuracies: DataFrame, top: int = 3, group: str = "experiment") ->
         .where(F.col("rank") <= top)
         .select(group, "rank", "run_id", "accuracy")
     )
+
+
+def champion_history(versions: DataFrame) -> DataFrame:
+    """Every change of champion per model: each version replaced the one before it, so
+    each row names the new champion, the run it replaced and both accuracies."""
+    order = Window.partitionBy("model_name").orderBy("version")
+    return versions.select(
+        "model_name",
+        "version",
+        "run_id",
+        "accuracy",
+        F.lag("run_id").over(order).alias("replaced_run_id"),
+        F.lag("accuracy").over(order).alias("replaced_accuracy"),
+    )

@@ -139,6 +139,21 @@ def model_registration_job(spark: SparkSession, root: str, threshold: float = TH
     return spark.read.parquet(path)
 
 
+CHAMPION_HISTORY_SQL = f"""
+WITH v AS ({MODEL_REGISTRATION_JOB_SQL})
+SELECT model_name, version, run_id, accuracy,
+       lag(run_id) OVER (PARTITION BY model_name ORDER BY version) AS replaced_run_id,
+       lag(accuracy) OVER (PARTITION BY model_name ORDER BY version) AS replaced_accuracy
+FROM v
+"""
+
+
+def champion_history(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Each promotion of a model version to champion, with the version it replaced."""
+    acc = registry.run_accuracy(_run_metrics(spark, root))
+    return registry.champion_history(registry.champion_versions(registry.promotion_gate(acc, threshold)))
+
+
 BEST_RUNS_PER_EXPERIMENT_SQL = f"""
 SELECT experiment, rank, run_id, accuracy FROM (
   SELECT experiment, run_id, accuracy,
