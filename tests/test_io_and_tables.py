@@ -114,3 +114,17 @@ def test_as_of_cutoff_prunes_hour_partitions(spark, sf, scratch_dir):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     want = versions.snapshot_as_of(log, cutoff)
     assert snap.exceptAll(want).count() == 0 and want.exceptAll(snap).count() == 0
+
+
+def test_streaming_snapshot_restarts_from_its_checkpoint(spark, sf, scratch_dir):
+    log = read_table(spark, sf, "feature_log")
+    args = (f"{scratch_dir}/log", log.schema, f"{scratch_dir}/table", f"{scratch_dir}/ck")
+    log.where(F.col("created_time") > "2024-10").write.parquet(f"{scratch_dir}/log/0")
+    query, _ = current_snapshot.start_current_snapshot(spark, *args)
+    query.awaitTermination()
+    log.where(F.col("created_time") <= "2024-10").write.parquet(f"{scratch_dir}/log/1")
+    query, table = current_snapshot.start_current_snapshot(spark, *args)
+    query.awaitTermination()
+    want = versions.latest_snapshot(log)
+    got = table.live()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
