@@ -8,11 +8,12 @@ keys, so a key whose latest version is a tombstone (or has a null flag) is absen
 keeping the tombstone row in the state is what stops an older live version merged
 later from bringing the key back.
 
-Storage is plain Parquet: each merge writes a complete new state folder and then
-appends one row naming it to a small commit table, so a reader only ever sees a
-committed state and a merge that dies half way leaves the previous state current.
-Each merge rewrites the state (one shuffle by key over state plus batch); on a
-table format with row-level MERGE the same top-1 rule applies per key.
+Storage is plain Parquet, bucketed by a hash of the key. A merge reads and rewrites only
+the buckets its batch touches (one shuffle by key over those buckets plus the batch),
+writes them as a new folder, and then appends one row per rewritten bucket naming that
+folder to a small commit table. A bucket's current state is the folder of its newest
+commit, so readers only ever see committed states, and a merge that dies half way
+leaves the previous states current.
 """
 
 from __future__ import annotations
@@ -26,35 +27,50 @@ from orchard.schema import DELETED, KEY, WRITE_TIME
 from orchard.session import run_folder
 from orchard.sources.tables import read_table
 
+BUCKETS = 16
+ROWS_PER_BUCKET = 2_000_000
+COMMITS_SCHEMA = "seq long, bucket int, folder string"
+
 
 class CurrentTable:
-    """Latest version per key, committed state by state under ``path``."""
+    """Latest version per key, committed bucket by bucket under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema, key: str = KEY):
+    def __init__(self, spark: SparkSession, path: str, schema, key: str = KEY, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, key_col) -> "F.Column":
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("seq long, folder string").parquet(f"{self.path}/_commits")
+            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/_commits")
         except Exception:
             return None
 
-    def _latest_folder(self) -> tuple[int, str | None]:
+    def _current(self) -> tuple[int, dict[int, str]]:
+        """Newest commit number and, per bucket, the folder of its newest commit (one row
+        per bucket, so at most ``buckets`` rows reach the driver)."""
         commits = self._commits()
         if commits is None:
-            return 0, None
-        last = commits.orderBy(F.desc("seq")).first()
-        return (last.seq, last.folder) if last else (0, None)
+            return 0, {}
+        newest = commits.groupBy("bucket").agg(F.max(F.struct("seq", "folder")).alias("c")).collect()
+        if not newest:
+            return 0, {}
+        return max(r.c.seq for r in newest), {r.bucket: r.c.folder for r in newest}
+
+    def _read(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{folder}/_bucket={b}" for b, folder in sorted(folders.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def state(self) -> DataFrame:
         """Every key's latest version, tombstones included."""
-        _, folder = self._latest_folder()
-        if folder is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self._read(self._current()[1])
 
     def live(self) -> DataFrame:
         """The table as readers see it: live keys only."""
@@ -62,16 +78,30 @@ class CurrentTable:
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert a batch of versions (and deletes); returns the new commit number."""
-        seq, _ = self._latest_folder()
-        merged = versions.latest_versions(self.state().unionByName(batch.select(*self.schema.fieldNames())), self.key)
+        seq, folders = self._current()
+        rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
+        if not touched:
+            return seq
+        current = self._read({b: folders[b] for b in touched if b in folders})
+        current = current.withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        merged = versions.latest_versions(current.unionByName(rows), self.key)
         folder = f"{self.path}/state-{seq + 1:08d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(seq + 1, folder)], "seq long, folder string").write.mode("append").parquet(
+        # After the top-1 each key is one row, so gathering a bucket's rows is safe even for
+        # a hot key; the rebalance lets adaptive execution size about one file per bucket.
+        merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").mode("errorifexists").parquet(folder)
+        commit = [(seq + 1, b, folder) for b in touched]
+        self.spark.createDataFrame(commit, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
         return seq + 1
 
 
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 4096) -> int:
+    """A bucket count that keeps each bucket's state near ``rows_per_bucket`` rows."""
+    return max(1, min(most, rows // rows_per_bucket))
+
+
 def write_quarter(time_col: str = WRITE_TIME):
     """Merge rounds: the calendar quarter of each version's write time."""
     ts = F.timestamp_millis(F.col(time_col))
@@ -83,7 +113,7 @@ def current_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     first (out of order on purpose), with the first round then replayed; returns the
     live rows."""
     log = read_table(spark, root, "feature_log")
-    table = CurrentTable(spark, run_folder(spark, "current_table"), log.schema)
+    table = CurrentTable(spark, run_folder(spark, "current_table"), log.schema, buckets=buckets_for(log.count()))
     rounds = log.select(write_quarter().alias("_round")).distinct().orderBy(F.desc("_round")).collect()
     tagged = log.withColumn("_round", write_quarter())
     for r in rounds:

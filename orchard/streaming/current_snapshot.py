@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orchard.operators.versions import latest_fields, latest_struct
-from orchard.plans.current_table import CurrentTable
+from orchard.plans.current_table import BUCKETS, CurrentTable
 from orchard.schema import KEY
 
 
@@ -33,12 +33,13 @@ def start_current_snapshot(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_trigger: int | None = 1,
+    buckets: int = BUCKETS,
 ) -> tuple[StreamingQuery, CurrentTable]:
     """Start maintaining the current table from log files arriving under ``log_dir``."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    table = CurrentTable(spark, table_path, schema)
+    table = CurrentTable(spark, table_path, schema, buckets=buckets)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         table.merge(batch)

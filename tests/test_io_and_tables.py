@@ -66,7 +66,7 @@ def test_current_table_is_order_independent_and_replay_safe(spark, scratch_dir):
     ]
     results = []
     for i, order in enumerate([(0, 1, 2), (2, 1, 0), (1, 2, 0, 0, 1)]):
-        table = CurrentTable(spark, f"{scratch_dir}/t{i}", batches[0].schema)
+        table = CurrentTable(spark, f"{scratch_dir}/t{i}", batches[0].schema, buckets=3)
         for j in order:
             table.merge(batches[j])
         results.append(sorted((r.customer_id, r.v) for r in table.live().collect()))
