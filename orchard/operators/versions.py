@@ -160,30 +160,44 @@ def cutoff_tag(cutoffs: Sequence[str | None], time_col: str = EVENT_TIME) -> Col
     return tag
 
 
-def states_at_cutoffs(log: DataFrame, cutoffs: Sequence[str | None], key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
+def states_at_cutoffs(
+    log: DataFrame,
+    cutoffs: Sequence[str | None],
+    key: str = KEY,
+    time_col: str = EVENT_TIME,
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
     """``(key, _tag, _next, _state)``: a key's first-ranked version as of cutoff ``_tag``,
-    which stays its state up to (not including) cutoff ``_next``.
+    which stays its state up to (not including) cutoff ``_next``. ``_state`` holds the
+    write time, the event time and the ``carry`` columns (all columns by default).
 
     Each version is tagged with the first cutoff it falls under; the top-1 per
     ``(key, tag)`` is a ``WindowGroupLimit`` (one row per key and tag leaves each map task,
-    so a hot key shrinks before the shuffle); a running maximum of the version struct over
-    the key's few tags then gives its state at every later cutoff.
+    so a hot key shrinks before the shuffle) which applies the full version order. A
+    running maximum over the key's few tags then gives its state at every later cutoff;
+    versions of different tags always differ in event-time text, so write time and event
+    time alone order them there.
     """
     cols = log.columns
+    carried = list(cols if carry is None else carry)
     tagged = log.withColumn("_tag", cutoff_tag(cutoffs, time_col)).where(F.col("_tag").isNotNull())
     per_tag = Window.partitionBy(key, "_tag").orderBy(*version_order(cols))
     tops = tagged.withColumn("_rn", F.row_number().over(per_tag)).where(F.col("_rn") == 1)
     by_key = Window.partitionBy(key).orderBy("_tag")
+    state = F.struct(
+        F.col(WRITE_TIME).alias("_w"), F.col(time_col).alias("_t"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carried)]
+    )
     return tops.select(
         key,
         "_tag",
         F.coalesce(F.lead("_tag").over(by_key), F.lit(len(cutoffs))).alias("_next"),
-        F.max(latest_struct(cols)).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_state"),
+        F.max(state).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_state"),
     )
 
 
-def _is_live(state: Column, cols: Sequence[str]) -> Column:
-    return F.coalesce(state.getField(f"_c{list(cols).index(DELETED)}") == F.lit(False), F.lit(False))
+def _is_live(state: Column, carried: Sequence[str]) -> Column:
+    """Whether a ``states_at_cutoffs`` state is live (its delete flag is false)."""
+    return F.coalesce(state.getField(f"_c{list(carried).index(DELETED)}") == F.lit(False), F.lit(False))
 
 
 def snapshot_changes(log: DataFrame, cutoff_a: str, cutoff_b: str, key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
@@ -228,9 +242,8 @@ def live_count_by_cutoffs(log: DataFrame, cutoffs: Sequence[tuple[str, str]], ke
     """``(period, live_customers)``: keys live in the as-of snapshot at each ascending cutoff,
     in one pass over the log (``states_at_cutoffs``) instead of one snapshot per cutoff.
     Each live state is counted over the cutoffs it spans."""
-    cols = log.columns
-    states = states_at_cutoffs(log, [c for _, c in cutoffs], key, time_col)
-    spans = states.where(_is_live(F.col("_state"), cols)).select(
+    states = states_at_cutoffs(log, [c for _, c in cutoffs], key, time_col, carry=[DELETED])
+    spans = states.where(_is_live(F.col("_state"), [DELETED])).select(
         F.explode(F.sequence(F.col("_tag"), F.col("_next") - 1)).alias("_i")
     )
     counts = spans.groupBy("_i").agg(F.count(F.lit(1)).alias("live_customers"))
