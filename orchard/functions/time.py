@@ -65,13 +65,3 @@ def utc_partition_values(ts: Column) -> dict[str, Column]:
         "day": _pad2(F.dayofmonth(day)),
         "hour": _pad2((ms / 3_600_000).cast("int")),
     }
-
-
-def iso_text_partition_values(text: Column) -> dict[str, Column]:
-    """Partition values read straight from ISO-8601 UTC text such as ``2024-01-01T02:03:04.005Z``."""
-    return {
-        "year": F.substring(text, 1, 4).cast("int"),
-        "month": F.substring(text, 6, 2),
-        "day": F.substring(text, 9, 2),
-        "hour": F.substring(text, 12, 2),
-    }

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from orchard.functions.names import indicator_name
+from orchard.functions.names import indicator_name, indicator_name_text
 from orchard.schema import CATEGORICALS, FeatureGroup
 
 DEFAULT_MAX_LABELS = 10_000
@@ -155,7 +155,7 @@ def indicator_columns(df: DataFrame, kept: dict[str, list[str]], drop_source: bo
     new = []
     for feature, labels in kept.items():
         for label in labels:
-            name = f"{feature}_{label}".replace(" ", "_").lower()
+            name = indicator_name_text(feature, label)
             if name in seen:
                 raise ValueError(f"indicator name collision: {seen[name]} and {(feature, label)} both give {name!r}")
             seen[name] = (feature, label)

@@ -141,8 +141,3 @@ class FeatureGroup:
             Indicator(r.feature_name, r.source_column, r.label) for r in rows if r.role == "indicator"
         )
         return cls(name, columns, indicators)
-
-
-def log_order(df: DataFrame) -> list[str]:
-    """The table-order column list of a log-shaped DataFrame."""
-    return list(df.columns)

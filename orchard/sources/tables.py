@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; the schema comes from the Parquet footer."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return scan_parquet(spark, f"{root.rstrip('/')}/{name}.parquet")
 
 
 def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
