@@ -111,8 +111,8 @@ def batch_summary(df: DataFrame, key: str = KEY, batch_col: str = "batch_id", ti
     ``late`` when a batch with a larger id arrived earlier.
 
     Everything comes from the distinct rows with their copy counts (one aggregation over
-    all columns, partial per task), aggregated once more per batch. The lateness test is a
-    suffix minimum over the per-batch rows (one row per batch).
+    all columns, partial per task), aggregated once more per batch. Lateness compares each
+    batch's arrival with the earliest arrival among larger batch ids (``later_minimum``).
     """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_batch = per_row.groupBy(batch_col).agg(
@@ -122,15 +122,36 @@ def batch_summary(df: DataFrame, key: str = KEY, batch_col: str = "batch_id", ti
         F.count_distinct(F.col(key)).cast("long").alias("distinct_ids"),
         F.count(F.lit(1)).cast("long").alias("_distinct_rows"),
     )
-    later = Window.orderBy(F.col(batch_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
+    earliest_later = later_minimum(per_batch, batch_col, time_col)
+    return per_batch.join(earliest_later, batch_col).select(
         batch_col,
         time_col,
         "rows",
         "null_ids",
         "distinct_ids",
         (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-        F.coalesce(F.min(time_col).over(later) < F.col(time_col), F.lit(False)).alias("late"),
+        F.coalesce(F.col("_later_min") < F.col(time_col), F.lit(False)).alias("late"),
+    )
+
+
+def later_minimum(df: DataFrame, order_col: str, value_col: str, partitions: int | None = None) -> DataFrame:
+    """``(order_col, _later_min)``: the least ``value_col`` among rows with a larger
+    ``order_col``, for every row, without gathering all rows in one task.
+
+    Rows are range-partitioned on ``order_col`` so each partition holds a contiguous run.
+    Inside a partition a window gives the minimum over its later rows; across partitions a
+    summary of one row per partition (a bounded number) gives the minimum over all later
+    partitions. The answer is the smaller of the two.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.select(order_col, value_col).repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("_local", F.min(value_col).over(inside))
+    summary = placed.groupBy("_pid").agg(F.min(value_col).alias("_pmin"))
+    after = Window.orderBy(F.col("_pid").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = summary.select("_pid", F.min("_pmin").over(after).alias("_beyond"))
+    return local.join(F.broadcast(beyond), "_pid", "left").select(
+        order_col, F.least(F.col("_local"), F.col("_beyond")).alias("_later_min")
     )
 
 

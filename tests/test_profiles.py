@@ -49,3 +49,15 @@ def test_feature_statistics_agree_with_pandas(spark, sf):
         s = pd.to_numeric(pdf[r.feature]).dropna()
         assert (r.non_null, r.min, r.max) == (len(s), s.min(), s.max())
         assert math.isclose(r.mean, s.mean()) and math.isclose(r.stddev, s.std(ddof=1))
+
+
+def test_later_minimum_matches_a_direct_scan(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(i, rng.randint(0, 50)) for i in range(200)]
+    df = spark.createDataFrame(rows, "batch long, at long")
+    got = {r.batch: r._later_min for r in profile.later_minimum(df, "batch", "at", partitions=6).collect()}
+    for i, _ in rows:
+        later = [a for j, a in rows if j > i]
+        assert got[i] == (min(later) if later else None)
