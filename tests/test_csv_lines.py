@@ -137,3 +137,19 @@ def test_requests_match_python_reading(spark, sf):
     got = {(r.source_file, r.line_no): r.customer_id for r in csv_lines.parse_request_lines(lines).collect()}
     assert got == want
     assert lines.where(F.col("feed") == "requests").count() > len(want)
+
+
+def test_field_splitting_matches_python_on_generated_lines(spark):
+    from hypothesis import given, settings, strategies as st
+
+    alphabet = st.sampled_from(list('ab,"\\ x'))
+    lines = st.lists(st.text(alphabet, min_size=1, max_size=14), min_size=50, max_size=200)
+
+    @settings(max_examples=8, deadline=None)
+    @given(lines)
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "text string")
+        got = [list(r.f) for r in df.select(csv_lines.split_fields(F.col("text")).alias("f")).collect()]
+        assert got == [py_fields(t) for t in texts]
+
+    check()
