@@ -37,6 +37,12 @@ def ingest_conformed(spark: SparkSession, root: str) -> DataFrame:
     return csv_lines.conformed_rows(csv_lines.validate_customer_lines(_lines(spark, root), group), group)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Customer data lines per landed file that were accepted or rejected, by reason: a
+    per-file view of what validation kept out of the log."""
+    return csv_lines.validation_summary(csv_lines.validate_customer_lines(_lines(spark, root), _group(spark, root)))
+
+
 def ingest_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Customer lines that fail validation, written to a quarantine table with the first
     rule broken, and read back."""

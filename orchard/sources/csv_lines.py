@@ -127,3 +127,10 @@ def rejected_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", F.col("text").alias("line"), "reason"
     )
+
+
+def validation_summary(validated: DataFrame) -> DataFrame:
+    """``(source_file, outcome, lines)``: data lines per file that were ``accepted`` or
+    rejected for each reason, in one aggregation."""
+    outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
+    return validated.groupBy("source_file", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))

@@ -153,3 +153,13 @@ def test_field_splitting_matches_python_on_generated_lines(spark):
         assert got == [py_fields(t) for t in texts]
 
     check()
+
+
+def test_validation_summary_counts_each_line_once(spark, sf):
+    lines = read_table(spark, sf, "landing_lines")
+    want = {}
+    for r, t in _data_lines(lines.collect(), "customers"):
+        k = (r.source_file, py_reason(py_fields(t)) or "accepted")
+        want[k] = want.get(k, 0) + 1
+    got = {(r.source_file, r.outcome): r.lines for r in csv_lines.validation_summary(csv_lines.validate_customer_lines(lines)).collect()}
+    assert got == want
