@@ -87,3 +87,17 @@ def test_prediction_is_the_label_not_the_index(spark):
     model = forest.train_forest(df, ["x", "y"], "target", trees=5, max_depth=3)
     preds = {r.customer_id: r.prediction for r in forest.batch_score(model, df, "customer_id").collect()}
     assert preds["k0"] == 1.0 and preds["j0"] == 0.0
+
+
+def test_scoring_needs_a_version_or_a_champion(spark, scratch_dir):
+    from orchard.plans.training import ModelRegistry
+
+    registry = ModelRegistry(spark, f"{scratch_dir}/registry")
+    with pytest.raises(LookupError, match="champion"):
+        registry.resolve("m")
+    registry.register("m", "r1", "e", 0.8, "/models/r1")
+    registry.register("m", "r2", "e", 0.9, "/models/r2")
+    assert registry.resolve("m") == "/models/r2"
+    assert registry.resolve("m", 1) == "/models/r1"
+    with pytest.raises(LookupError, match="version 3"):
+        registry.resolve("m", 3)
