@@ -178,11 +178,11 @@ def stratified_split_current(spark: SparkSession, root: str) -> DataFrame:
     return split_snapshot(snap).select(KEY, LABEL, "split")
 
 
-_current_models: dict[tuple[str, str], tuple[DataFrame, forest.ForestModel]] = {}
+_current_models: dict[tuple[str, str, str], tuple[DataFrame, forest.ForestModel]] = {}
 
 
 def _current_split_model(spark: SparkSession, root: str) -> tuple[DataFrame, forest.ForestModel]:
-    key = (checkpoint_root(spark), root)
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), root)
     if key not in _current_models:
         snap = versions.latest_snapshot(read_table(spark, root, "feature_log"))
         path = f"{run_folder(spark, 'current_split')}"
