@@ -172,9 +172,21 @@ def training_snapshot_export(spark: SparkSession, root: str, cutoff: str = TRAIN
     return spark.read.parquet(path)
 
 
+def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared work folder and read back.
+
+    The split reads its input several times (class counts, boundary buckets, both sides
+    of the boundary); reading a written snapshot avoids re-ranking the log each time and
+    cuts the lineage a lost executor would otherwise replay.
+    """
+    path = run_folder(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stratified_split_current(spark: SparkSession, root: str) -> DataFrame:
     """Labelled current snapshot split 80/20 with exact class proportions."""
-    snap = versions.latest_snapshot(read_table(spark, root, "feature_log"))
+    snap = written(spark, labelled(versions.latest_snapshot(read_table(spark, root, "feature_log"))), "snapshot")
     return split_snapshot(snap).select(KEY, LABEL, "split")
 
 
@@ -184,10 +196,8 @@ _current_models: dict[tuple[str, str, str], tuple[DataFrame, forest.ForestModel]
 def _current_split_model(spark: SparkSession, root: str) -> tuple[DataFrame, forest.ForestModel]:
     key = (spark.sparkContext.applicationId, checkpoint_root(spark), root)
     if key not in _current_models:
-        snap = versions.latest_snapshot(read_table(spark, root, "feature_log"))
-        path = f"{run_folder(spark, 'current_split')}"
-        split_snapshot(snap).write.parquet(path)
-        split = spark.read.parquet(path)
+        snap = written(spark, labelled(versions.latest_snapshot(read_table(spark, root, "feature_log"))), "snapshot")
+        split = written(spark, split_snapshot(snap), "current_split")
         _current_models[key] = (split, fit_on_train(split))
     return _current_models[key]
 
