@@ -41,6 +41,7 @@ class CurrentTable:
         self.schema = schema
         self.key = key
         self.buckets = buckets
+        self._known: tuple[int, dict[int, str]] | None = None
 
     def bucket_of(self, key_col) -> "F.Column":
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
@@ -53,19 +54,28 @@ class CurrentTable:
 
     def _current(self) -> tuple[int, dict[int, str]]:
         """Newest commit number and, per bucket, the folder of its newest commit (one row
-        per bucket, so at most ``buckets`` rows reach the driver)."""
-        commits = self._commits()
-        if commits is None:
-            return 0, {}
-        newest = commits.groupBy("bucket").agg(F.max(F.struct("seq", "folder")).alias("c")).collect()
-        if not newest:
-            return 0, {}
-        return max(r.c.seq for r in newest), {r.bucket: r.c.folder for r in newest}
+        per bucket, so at most ``buckets`` rows reach the driver). Read from the commit
+        table once, then kept up to date by this table's own merges (one writer)."""
+        if self._known is None:
+            commits = self._commits()
+            newest = [] if commits is None else commits.groupBy("bucket").agg(
+                F.max(F.struct("seq", "folder")).alias("c")
+            ).collect()
+            self._known = (max((r.c.seq for r in newest), default=0), {r.bucket: r.c.folder for r in newest})
+        return self._known
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
     def _read(self, folders: dict[int, str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
+        """The committed rows of the given buckets (a bucket whose merge left no rows has
+        no folder and contributes none)."""
         paths = [f"{folder}/_bucket={b}" for b, folder in sorted(folders.items())]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def state(self) -> DataFrame:
@@ -80,7 +90,10 @@ class CurrentTable:
         """Upsert a batch of versions (and deletes); returns the new commit number."""
         seq, folders = self._current()
         rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of(F.col(self.key)))
-        touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
+        if self.buckets == 1:
+            touched = [0]
+        else:
+            touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
         if not touched:
             return seq
         current = self._read({b: folders[b] for b in touched if b in folders})
@@ -94,6 +107,7 @@ class CurrentTable:
         self.spark.createDataFrame(commit, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
+        self._known = (seq + 1, {**folders, **{b: folder for b in touched}})
         return seq + 1
 
 

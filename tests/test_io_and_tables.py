@@ -128,3 +128,15 @@ def test_streaming_snapshot_restarts_from_its_checkpoint(spark, sf, scratch_dir)
     want = versions.latest_snapshot(log)
     got = table.live()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_current_table_merges_an_empty_batch(spark, scratch_dir):
+    empty = _rows(spark, [])
+    table = CurrentTable(spark, f"{scratch_dir}/t", empty.schema, buckets=1)
+    table.merge(empty)
+    assert table.live().count() == 0
+    table.merge(_rows(spark, [("a", 1, "2024-01-01T00:00:00.000Z", 1, False, 2024, "01", "01", "00")]))
+    table.merge(empty)
+    assert [r.customer_id for r in table.live().collect()] == ["a"]
+    again = CurrentTable(spark, f"{scratch_dir}/t", empty.schema, buckets=1)
+    assert [r.customer_id for r in again.live().collect()] == ["a"]
