@@ -101,3 +101,14 @@ def test_scoring_needs_a_version_or_a_champion(spark, scratch_dir):
     assert registry.resolve("m", 1) == "/models/r1"
     with pytest.raises(LookupError, match="version 3"):
         registry.resolve("m", 3)
+
+
+def test_scoring_rows_with_unseen_or_missing_labels(spark):
+    rows = [(f"k{i}", "1" if i % 3 else "0", i % 7, i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "customer_id string, target string, x int, y int")
+    model = forest.train_forest(df, ["x", "y"], "target", trees=5, max_depth=3)
+    # made-up rows: one label the model never saw, one missing label, one row without a label column
+    odd = spark.createDataFrame([("u", "N/A", 1, 1), ("v", None, 2, 0)], df.schema)
+    scored = forest.predict(model, odd).select("customer_id", "predicted_label").collect()
+    assert {r.customer_id for r in scored} == {"u", "v"}
+    assert forest.batch_score(model, odd.drop("target"), "customer_id").count() == 2
