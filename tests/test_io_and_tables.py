@@ -140,3 +140,22 @@ def test_current_table_merges_an_empty_batch(spark, scratch_dir):
     assert [r.customer_id for r in table.live().collect()] == ["a"]
     again = CurrentTable(spark, f"{scratch_dir}/t", empty.schema, buckets=1)
     assert [r.customer_id for r in again.live().collect()] == ["a"]
+
+
+def test_streaming_log_never_shows_files_of_an_unfinished_batch(spark, sf, scratch_dir):
+    import glob
+    import shutil
+
+    landing = read_table(spark, sf, "customer_landing")
+    group = FeatureGroup.from_defs(read_table(spark, sf, "feature_defs"), DEFAULT_GROUP)
+    args = (f"{scratch_dir}/landing", group, f"{scratch_dir}/log", f"{scratch_dir}/q", f"{scratch_dir}/ck")
+    landing.write.parquet(f"{scratch_dir}/landing/0")
+    committed = feature_ingest.ingest_available(spark, *args).count()
+    # a copy of a data file placed in a partition folder outside any committed micro-batch,
+    # as an interrupted batch would leave behind
+    data_file = sorted(glob.glob(f"{scratch_dir}/log/year=*/month=*/day=*/hour=*/*.parquet"))[0]
+    partition = data_file.rsplit("/", 1)[0]
+    before = spark.read.parquet(partition).count()
+    shutil.copy(data_file, f"{partition}/part-99999-left-behind.parquet")
+    assert spark.read.parquet(partition).count() > before
+    assert feature_ingest.ingest_available(spark, *args).count() == committed

@@ -112,3 +112,18 @@ def test_scoring_rows_with_unseen_or_missing_labels(spark):
     scored = forest.predict(model, odd).select("customer_id", "predicted_label").collect()
     assert {r.customer_id for r in scored} == {"u", "v"}
     assert forest.batch_score(model, odd.drop("target"), "customer_id").count() == 2
+
+
+def test_quotas_are_exact_and_proportional():
+    from hypothesis import given, strategies as st
+
+    @given(st.dictionaries(st.sampled_from(list("abcdef")), st.integers(1, 10_000), min_size=1))
+    def check(counts):
+        quotas = class_quotas(counts, 0.2)
+        n = sum(counts.values())
+        assert sum(quotas.values()) == math.ceil(n / 5)
+        for c, k in counts.items():
+            exact = math.ceil(n / 5) * k / n
+            assert math.floor(exact) <= quotas[c] <= math.floor(exact) + 1 and quotas[c] <= k
+
+    check()
