@@ -52,15 +52,38 @@ def latest_fields(struct_col: Column, columns: Sequence[str]) -> list[Column]:
     return [struct_col.getField(f"_c{i}").alias(c) for i, c in enumerate(columns)]
 
 
+def has_hot_key(log: DataFrame, key: str, partitions: int) -> bool:
+    """Whether some key holds more rows than an average partition of ``partitions``
+    (one aggregation with map-side partial counts)."""
+    stats = log.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
+    return stats is not None and stats[0] is not None and stats[0] * partitions > stats[1]
+
+
 def rank_versions(log: DataFrame, key: str = KEY, name: str = RANK, partitions: int | None = None) -> DataFrame:
     """Every version with its 1-based position among its key's versions, newest first.
 
-    A window per key would put all of a key's versions in one task, and one key may hold a
-    large share of the log. Instead the log is range-partitioned on (key, version order),
-    so a hot key's versions spread over consecutive partitions, and sorted within each
-    partition. A row's position is its offset inside its (partition, key) run plus the
-    number of the key's rows in earlier partitions, taken from a small aggregate with one
-    row per (partition, key) and a running sum over at most ``partitions`` rows per key.
+    A window per key puts all of a key's versions in one task, which is right when keys
+    are small but not when one key holds a large share of the log. The per-key counts are
+    checked first: without a key larger than an average partition, one window over a
+    shuffle by key does the work; with one, the log is range-partitioned on
+    (key, version order) so the hot key's versions spread over consecutive partitions
+    (``rank_versions_spread``).
+    """
+    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not has_hot_key(log, key, n):
+        w = Window.partitionBy(key).orderBy(*version_order(log.columns))
+        return log.withColumn(name, F.row_number().over(w))
+    return rank_versions_spread(log, key, name, n)
+
+
+def rank_versions_spread(log: DataFrame, key: str = KEY, name: str = RANK, partitions: int | None = None) -> DataFrame:
+    """Version ranks without gathering any key in one task.
+
+    The log is range-partitioned on (key, version order), so a hot key's versions spread
+    over consecutive partitions, and sorted within each partition. A row's position is its
+    offset inside its (partition, key) run plus the number of the key's rows in earlier
+    partitions, taken from a small aggregate with one row per (partition, key) and a
+    running sum over at most ``partitions`` rows per key.
     """
     spark = log.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
