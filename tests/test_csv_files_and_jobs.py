@@ -68,3 +68,13 @@ def test_jobs_from_the_command_line(spark, sf, scratch_dir):
     preds = spark.read.parquet(f"{scratch_dir}/out/s1")
     assert preds.columns == ["customer_id", "prediction"] and preds.count() > 0
     assert {r[0] for r in preds.select("prediction").distinct().collect()} <= {0.0, 1.0}
+
+
+def test_landed_csv_batch_carries_its_batch_and_arrival(spark, scratch_dir):
+    # made-up rows for the test
+    path = _write(f"{scratch_dir}/b/x.csv", "h1,h2\nC9,41,Male,50000,10,North,Single,0,Employed,700,5,1\n")
+    df = landed_from_csv(spark, path, 12, "2024-05-01T10:00:00.000Z")
+    row = df.first()
+    assert df.columns[-3:] == ["batch_id", "landed_at", "source_file"]
+    assert (row.customer_id, row.batch_id, row.source_file.endswith("x.csv")) == ("C9", 12, True)
+    assert df.select(F.unix_millis("landed_at")).first()[0] == 1714557600000
