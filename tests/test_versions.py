@@ -155,3 +155,21 @@ def test_ranking_spreads_a_hot_key_and_matches_a_window(spark):
     spread = log.repartitionByRange(6, F.col("customer_id").asc_nulls_first(), *versions.version_order(log.columns))
     hot_parts = spread.where(F.col("customer_id") == "hot").select(F.spark_partition_id()).distinct().count()
     assert hot_parts > 1
+
+
+def test_multi_cutoff_states_limit_each_key_and_cutoff_before_the_shuffle(spark, sf):
+    log = read_table(spark, sf, "feature_log")
+    states = versions.states_at_cutoffs(log, [c for _, c in versions.month_end_cutoffs(2024)])
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "Python" not in plan
+
+
+def test_small_request_lists_filter_the_log_before_ranking(spark, sf):
+    log = read_table(spark, sf, "feature_log")
+    requests = read_table(spark, sf, "score_requests")
+    enriched = versions.enrich_from_log(log, requests)
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "BroadcastExchange" in plan
+    wide = versions.enrich_from_log(log, requests, broadcast_ids=10)
+    assert "LeftSemi" not in wide._jdf.queryExecution().executedPlan().toString()
+    assert enriched.exceptAll(wide).count() == 0 and wide.exceptAll(enriched).count() == 0
