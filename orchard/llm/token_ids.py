@@ -31,6 +31,10 @@ class WordEncoder:
     def __init__(self, tokenizer_path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        # Where the tokenizer only lowers the case of plain letters, its model alone gives their ids.
+        probe = self.tokenizer.encode("Plain", add_special_tokens=False).ids
+        self.lowers = probe == [t.id for t in self.tokenizer.model.tokenize("plain")]
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,;:!?"}
         self.forget()
 
     def forget(self) -> None:
@@ -56,7 +60,7 @@ class WordEncoder:
             self.forget()
         new = [w for w in words if w not in self.slots]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            encoded = self._encode_words(new)
             lengths = np.fromiter(map(len, encoded), np.int64, len(new))
             flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
@@ -65,6 +69,18 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, flat])
         return np.fromiter((self.slots[w] for w in words), np.int64, len(words))
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        model, found = self.tokenizer.model, dict.fromkeys(words)
+        if self.lowers:
+            for word in words:
+                mark = self.marks.get(word[-1:], [])
+                letters = word[:-1] if mark else word
+                if letters.isascii() and letters.isalpha():
+                    found[word] = [*(t.id for t in model.tokenize(letters.lower())), *mark]
+        rest = [word for word, ids in found.items() if ids is None]
+        found.update(zip(rest, (e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)), strict=True))
+        return list(found.values())
+
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_path: str) -> WordEncoder:
