@@ -27,7 +27,7 @@ from orchard.llm.shared_keys import KeyFilter, key_filter
 from orchard.llm.text_hashing import Words, gram_hashes, hash_words, mix, signed, slices
 from orchard.llm.token_ids import ragged_take
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 4
 #: Segments that one automaton is built over.
 SHARD_SEGMENTS = 2_000
 
@@ -166,8 +166,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     met = key_filter(owners.where("a < b").select("anchor"))
 
     first = known.mapInArrow(_shared_segments(met, window, True), "doc_id long, place long, key long, anchor long, passage binary")
-    reference = first.groupBy("anchor", "key", "passage").agg(F.min("doc_id").alias("first_id"))
-    shards = reference.repartition("anchor").sortWithinPartitions("anchor")
+    reference = first.repartition("anchor").groupBy("anchor", "key", "passage").agg(F.min("doc_id").alias("first_id"))
+    shards = reference.sortWithinPartitions("anchor")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -211,13 +211,21 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
 
 def _shared_segments(met: KeyFilter, window: int, with_text: bool):
-    """Segments whose anchor may be shared: document, first word and hash, with anchor and text if asked."""
+    """Segments whose anchor may be shared: document, first word and hash.
+
+    With text, each different segment comes once per slice of rows, from its first
+    document, together with its anchor: a passage in many documents is merged before it is
+    dealt out.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 found = find_segments(part.column("text"), window)
                 found = found.where(met.passes(found.anchor))
+                if with_text:
+                    order = np.lexsort((part.column("doc_id").to_numpy()[found.text], found.key))
+                    found = found.where(order[np.unique(found.key[order], return_index=True)[1]])
                 columns = {
                     "doc_id": part.column("doc_id").take(pa.array(found.text)), "place": pa.array(found.place), "key": pa.array(signed(found.key))
                 }
