@@ -1,10 +1,11 @@
-"""Strict parsing of integer text fields."""
+"""Strict parsing of text fields that hold numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def is_strict_int(text: Column) -> Column:
@@ -19,3 +20,11 @@ def strict_int(text: Column) -> Column:
     Spark's own cast would accept some of them.
     """
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+
+
+def decimal_number(text: Column) -> Column:
+    """The number that decimal text spells, blanks around it allowed, or null for anything else.
+
+    Spark's own cast would also accept type suffixes and hexadecimal digits.
+    """
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))

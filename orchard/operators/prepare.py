@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from orchard.functions.parse import decimal_number
 from orchard.functions.time import epoch_millis, utc_iso_millis, utc_partition_values
 from orchard.schema import DELETED, EVENT_TIME, INVOCATION_TIME, NON_FEATURES, PARTITIONS, WRITE_TIME
 
@@ -74,18 +75,17 @@ def select_features(df: DataFrame, non_features: Iterable[str] = NON_FEATURES) -
     return df.select(*[c for c in df.columns if c not in skip])
 
 
-def filter_as_of(log: DataFrame, cutoff: str, time_col: str = EVENT_TIME) -> DataFrame:
+def filter_as_of(log: DataFrame, cutoff: str, time_col: str = EVENT_TIME, hourly: bool = False) -> DataFrame:
     """Versions whose event-time text is at or before ``cutoff``, compared as text.
 
     The comparison is a plain string predicate, so it reaches the Parquet scan as a
-    pushed filter. When the log carries its hour partitions, a second predicate on them
-    lets a partitioned log skip whole folders: partitions are the leading characters of
-    the event-time text, and text order keeps prefixes in order, so any version at or
-    before the cutoff lies in an hour partition at or before the cutoff's hour. The
-    predicate therefore never removes a row the text comparison keeps.
+    pushed filter. ``hourly`` says that the log's hour partitions were derived from the
+    event time, as ``append_feature_log`` does. A second predicate on them then lets a scan
+    skip whole folders: text order keeps prefixes in order, so any version at or before the
+    cutoff lies in an hour partition at or before the cutoff's hour.
     """
     kept = log.where(F.col(time_col) <= F.lit(cutoff))
-    if all(c in log.columns for c in PARTITIONS) and len(cutoff) >= 13:
+    if hourly and len(cutoff) >= 13:
         kept = kept.where(partition_hour_text() <= F.lit(cutoff[:13]))
     return kept
 
@@ -99,4 +99,4 @@ def partition_hour_text() -> Column:
 
 def filter_label(df: DataFrame, value, label: str = "target") -> DataFrame:
     """Rows whose text label, read as a number, equals ``value``; other text never matches."""
-    return df.where(F.col(label).try_cast("double") == F.lit(float(value)))
+    return df.where(decimal_number(F.col(label)) == F.lit(float(value)))

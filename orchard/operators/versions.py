@@ -52,55 +52,22 @@ def latest_fields(struct_col: Column, columns: Sequence[str]) -> list[Column]:
     return [struct_col.getField(f"_c{i}").alias(c) for i, c in enumerate(columns)]
 
 
-def has_hot_key(log: DataFrame, key: str, partitions: int) -> bool:
-    """Whether some key holds more rows than an average partition of ``partitions``
-    (one aggregation with map-side partial counts)."""
-    stats = log.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
-    return stats is not None and stats[0] is not None and stats[0] * partitions > stats[1]
-
-
-def rank_versions(log: DataFrame, key: str = KEY, name: str = RANK, partitions: int | None = None) -> DataFrame:
+def rank_versions(log: DataFrame, key: str = KEY, name: str = RANK) -> DataFrame:
     """Every version with its 1-based position among its key's versions, newest first.
 
-    A window per key puts all of a key's versions in one task, which is right when keys
-    are small but not when one key holds a large share of the log. The per-key counts are
-    checked first: without a key larger than an average partition, one window over a
-    shuffle by key does the work; with one, the log is range-partitioned on
-    (key, version order) so the hot key's versions spread over consecutive partitions
-    (``rank_versions_spread``).
-    """
-    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not has_hot_key(log, key, n):
-        w = Window.partitionBy(key).orderBy(*version_order(log.columns))
-        return log.withColumn(name, F.row_number().over(w))
-    return rank_versions_spread(log, key, name, n)
-
-
-def rank_versions_spread(log: DataFrame, key: str = KEY, name: str = RANK, partitions: int | None = None) -> DataFrame:
-    """Version ranks without gathering any key in one task.
-
-    The log is range-partitioned on (key, version order), so a hot key's versions spread
-    over consecutive partitions, and sorted within each partition. A row's position is its
-    offset inside its (partition, key) run plus the number of the key's rows in earlier
-    partitions, taken from a small aggregate with one row per (partition, key) and a
-    running sum over at most ``partitions`` rows per key.
+    Rows are counted per key and write time, and a running sum over a key's write times
+    gives the versions before each write. Only the rows of one write of one key are then
+    ranked together, so a key with a large share of the log is spread over its writes.
     """
-    spark = log.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(key).asc_nulls_first(), *version_order(log.columns)]
-    placed = (
-        log.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+    write = Window.partitionBy(key).orderBy(F.col(WRITE_TIME).desc_nulls_last())
+    writes = log.groupBy(key, WRITE_TIME).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(key).alias("_key"),
+        F.col(WRITE_TIME).alias("_write"),
+        F.coalesce(F.sum("_n").over(write.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    runs = placed.groupBy("_pid", key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    p, r = placed.alias("p"), runs.alias("r")
-    joined = p.join(r, (F.col("p._pid") == F.col("r._pid")) & F.col(f"p.{key}").eqNullSafe(F.col(f"r.{key}")))
-    rank = (F.col("p._pos") - F.col("r._first") + F.col("r._before") + 1).cast("int")
-    return joined.select(*[F.col(f"p.{c}") for c in log.columns], rank.alias(name))
+    placed = log.join(writes, log[key].eqNullSafe(writes["_key"]) & log[WRITE_TIME].eqNullSafe(writes["_write"]))
+    within = Window.partitionBy(key, WRITE_TIME).orderBy(*version_order(log.columns))
+    return placed.select(*[log[c] for c in log.columns], (F.row_number().over(within) + F.col("_before")).cast("int").alias(name))
 
 
 def latest_versions(log: DataFrame, key: str = KEY) -> DataFrame:
@@ -119,9 +86,12 @@ def latest_snapshot(log: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def snapshot_as_of(log: DataFrame, cutoff: str, key: str = KEY, time_col: str = EVENT_TIME) -> DataFrame:
-    """The live snapshot as it stood at an event-time cutoff (inclusive, compared as text)."""
-    return latest_snapshot(filter_as_of(log, cutoff, time_col), key)
+def snapshot_as_of(log: DataFrame, cutoff: str, key: str = KEY, time_col: str = EVENT_TIME, hourly: bool = False) -> DataFrame:
+    """The live snapshot as it stood at an event-time cutoff (inclusive, compared as text).
+
+    ``hourly`` as in ``filter_as_of``.
+    """
+    return latest_snapshot(filter_as_of(log, cutoff, time_col, hourly), key)
 
 
 BROADCAST_IDS = 1_000_000

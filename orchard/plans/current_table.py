@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from orchard.operators import versions
 from orchard.schema import DELETED, KEY, WRITE_TIME
 from orchard.session import run_folder
-from orchard.sources.tables import read_table
+from orchard.sources.tables import read_if_exists, read_table
 
 BUCKETS = 16
 ROWS_PER_BUCKET = 2_000_000
@@ -40,17 +40,17 @@ class CurrentTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
-        self.buckets = buckets
+        # The bucket count is part of the table: a later request for another one is ignored.
+        made = read_if_exists(spark, f"{self.path}/_buckets", "buckets int")
+        self.buckets = buckets if made is None else made.first().buckets
+        self._made = made is not None
         self._known: tuple[int, dict[int, str]] | None = None
 
     def bucket_of(self, key_col) -> "F.Column":
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/_commits")
-        except Exception:
-            return None
+        return read_if_exists(self.spark, f"{self.path}/_commits", COMMITS_SCHEMA)
 
     def _current(self) -> tuple[int, dict[int, str]]:
         """Newest commit number and, per bucket, the folder of its newest commit (one row
@@ -89,6 +89,9 @@ class CurrentTable:
     def merge(self, batch: DataFrame) -> int:
         """Upsert a batch of versions (and deletes); returns the new commit number."""
         seq, folders = self._current()
+        if not self._made:
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(f"{self.path}/_buckets")
+            self._made = True
         rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of(F.col(self.key)))
         if self.buckets == 1:
             touched = [0]
@@ -111,9 +114,9 @@ class CurrentTable:
         return seq + 1
 
 
-def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 4096) -> int:
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """A bucket count that keeps each bucket's state near ``rows_per_bucket`` rows."""
-    return max(1, min(most, rows // rows_per_bucket))
+    return max(1, rows // rows_per_bucket)
 
 
 def write_quarter(time_col: str = WRITE_TIME):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orchard.functions.parse import decimal_number
 from orchard.operators import evaluate, registry
 from orchard.session import run_folder
 from orchard.sources.feature_log import write_run_partitions
@@ -175,7 +176,7 @@ def write_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Each run's predictions written into its own folder (replacing only that run),
     then read back as ``(run_id, customer_id, prediction double)``."""
     preds = _holdout(spark, root).select(
-        "run_id", "customer_id", F.col("prediction").try_cast("double").alias("prediction")
+        "run_id", "customer_id", decimal_number(F.col("prediction")).alias("prediction")
     )
     path = run_folder(spark, "predictions")
     write_run_partitions(preds, path)

@@ -20,8 +20,11 @@ Command line::
 from __future__ import annotations
 
 import argparse
+import hashlib
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -31,7 +34,7 @@ from orchard.operators.split import stratified_split
 from orchard.schema import KEY, LABEL, LOG_V1_FEATURES, FeatureGroup
 from orchard.session import build_session, checkpoint_root, run_folder
 from orchard.sources.feature_log import export_snapshot, read_group_log
-from orchard.sources.tables import read_table
+from orchard.sources.tables import read_if_exists, read_table
 
 TRAINING_CUTOFF = "2024-09-30T23:59:59.999Z"
 CLASSES = ("0", "1")
@@ -66,10 +69,8 @@ class ModelRegistry:
 
     def versions(self) -> DataFrame:
         schema = "model_name string, version int, run_id string, experiment string, accuracy double, model_path string"
-        try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        found = read_if_exists(self.spark, self.path, schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
 
     def register(self, model_name: str, run_id: str, experiment: str, accuracy: float, model_path: str) -> int:
         latest = self.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
@@ -109,20 +110,35 @@ def run_training(
     model_name: str = MODEL_NAME,
     experiment: str = "default",
     threshold: float = THRESHOLD,
+    features: Sequence[str] = LOG_V1_FEATURES,
+    hourly: bool = False,
 ) -> TrainingRun:
-    """Train, evaluate, log and (when accurate enough) register one run."""
-    snapshot_path = export_snapshot(versions.snapshot_as_of(log, cutoff), f"{work}/snapshots", run_id)
+    """Train, evaluate, log and (when accurate enough) register one run.
+
+    ``hourly`` says that the log was written by ``append_feature_log``, so that the cutoff
+    may skip whole hour partitions.
+    """
+    started_at = datetime.now(UTC)
+    snapshot_path = export_snapshot(versions.snapshot_as_of(log, cutoff, hourly=hourly), f"{work}/snapshots", run_id)
     snapshot = spark.read.parquet(snapshot_path)
     split = split_snapshot(snapshot).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_on_train(split)
+        model = fit_on_train(split, features)
         model_path = f"{work}/models/{run_id}"
         forest.save_model(model, model_path, example=split.where(F.col("split") == "train"))
         test = split.where(F.col("split") == "test")
         scored = forest.predict(model, test).select(
             F.lit(run_id).alias("run_id"), KEY, LABEL, F.col(forest.PREDICTED_LABEL).alias("prediction")
         )
-        metrics = evaluate.metrics_table(scored)
+        metrics = evaluate.metrics_table(scored).withColumns(
+            {
+                "experiment": F.lit(experiment),
+                "model_name": F.lit(model_name),
+                "started_at": F.lit(started_at),
+                "step": F.lit(0).cast("long"),
+                "logged_at": F.current_timestamp(),
+            }
+        )
         metrics_path = f"{work}/run_metrics"
         evaluate.append_run_metrics(metrics, metrics_path)
     finally:
@@ -142,22 +158,28 @@ def run_training(
 
 # --- named queries --------------------------------------------------------------------
 
-_runs: dict[tuple[str, str, str], TrainingRun] = {}
+def training_folder(spark: SparkSession, root: str) -> str:
+    """The runs, metrics and model versions of one folder of tables."""
+    return f"{checkpoint_root(spark)}/orchard/training/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
 
+def train_model(spark: SparkSession, root: str, cutoff: str = TRAINING_CUTOFF) -> TrainingRun:
+    """A new training run on a folder of tables, registered in that folder's registry."""
+    log = read_table(spark, root, "feature_log")
+    return run_training(spark, log, cutoff, uuid.uuid4().hex, training_folder(spark, root))
 
-def trained_run(spark: SparkSession, root: str, cutoff: str = TRAINING_CUTOFF) -> TrainingRun:
-    """The training run for a folder of tables, trained once per work folder and reused."""
-    work = f"{checkpoint_root(spark)}/orchard/training"
-    key = (work, root, cutoff)
-    if key not in _runs:
-        run_id = run_folder(spark, "training").rsplit("/", 1)[-1]
-        _runs[key] = run_training(spark, read_table(spark, root, "feature_log"), cutoff, run_id, work)
-    return _runs[key]
+
+def champion_registry(spark: SparkSession, root: str) -> str:
+    """The registry of a folder of tables, after a first training run if it has no champion yet."""
+    path = f"{training_folder(spark, root)}/registry"
+    if ModelRegistry(spark, path).versions().where(F.col("model_name") == MODEL_NAME).isEmpty():
+        train_model(spark, root)
+    return path
 
 
 def training_job(spark: SparkSession, root: str) -> DataFrame:
     """One training run on the as-of snapshot; returns its 13 logged metrics."""
-    run = trained_run(spark, root)
+    run = train_model(spark, root)
     return (
         spark.read.parquet(run.metrics_path)
         .where(F.col("run_id") == run.run_id)
@@ -190,16 +212,10 @@ def stratified_split_current(spark: SparkSession, root: str) -> DataFrame:
     return split_snapshot(snap).select(KEY, LABEL, "split")
 
 
-_current_models: dict[tuple[str, str, str], tuple[DataFrame, forest.ForestModel]] = {}
-
-
 def _current_split_model(spark: SparkSession, root: str) -> tuple[DataFrame, forest.ForestModel]:
-    key = (spark.sparkContext.applicationId, checkpoint_root(spark), root)
-    if key not in _current_models:
-        snap = written(spark, labelled(versions.latest_snapshot(read_table(spark, root, "feature_log"))), "snapshot")
-        split = written(spark, split_snapshot(snap), "current_split")
-        _current_models[key] = (split, fit_on_train(split))
-    return _current_models[key]
+    snap = written(spark, labelled(versions.latest_snapshot(read_table(spark, root, "feature_log"))), "snapshot")
+    split = written(spark, split_snapshot(snap), "current_split")
+    return split, fit_on_train(split)
 
 
 def train_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +258,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("training")
     group = FeatureGroup.from_defs(spark.read.parquet(args.defs), args.group)
     log = read_group_log(spark, args.log, group)
-    run = run_training(spark, log, args.cutoff, args.run_id, args.work, args.model_name)
+    run = run_training(spark, log, args.cutoff, args.run_id, args.work, args.model_name, features=group.features, hourly=True)
     print(f"run {run.run_id}: accuracy {run.accuracy:.6f}; version {run.version}")
 
 

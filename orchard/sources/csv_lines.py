@@ -23,13 +23,14 @@ from orchard.schema import RAW_FIELDS
 
 # Inside quotes: an escaped quote, a backslash not before a quote, or any other
 # character. A backslash before a quote is always an escape, so the pattern cannot read it
-# back as a plain backslash to end the field early.
-_QUOTED_BODY = r'(?:\\"|\\(?!")|[^"\\])*'
+# back as a plain backslash to end the field early. The loop never gives characters back,
+# so a long field needs no deep recursion.
+_QUOTED_BODY = r'(?:\\"|\\(?!")|[^"\\]++)*+'
 # One field: a quoted run (with any text after the closing quote) or plain text up to
 # the next comma. The look-behind makes every match start a line or follow a comma. A
 # quote that is never closed leaves the field as plain text.
 _FIELD = rf'(?:^|(?<=,))(?:"{_QUOTED_BODY}"[^,]*|[^,]*)'
-_QUOTED = rf'^"({_QUOTED_BODY})"(.*)$'
+_QUOTED = rf'(?s)\A"({_QUOTED_BODY})"(.*)\z'
 
 # 1-based positions of the integer fields in a customer line.
 INTEGER_POSITIONS = tuple(i + 1 for i, (_, t) in enumerate(RAW_FIELDS) if t.typeName() == "integer")

@@ -1,7 +1,9 @@
 """The feature log (offline store) and the per-run folders written from it.
 
-The log is an append-only Parquet folder partitioned by the UTC ``year``, ``month``,
-``day`` and ``hour`` of each version's event time. Appends never touch existing files.
+The log is an append-only Parquet folder. Every append has a folder of its own, named by
+its id, partitioned by the UTC ``year``, ``month``, ``day`` and ``hour`` of each version's
+event time. Batch and streaming jobs share the log: an append appears when its job commits,
+and one that is run again under the same id replaces itself.
 It is always read under the group's declared schema: without it Parquet partition
 discovery would turn ``month='03'`` into the integer 3 and drop columns missing from
 older files.
@@ -9,25 +11,37 @@ older files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from orchard.schema import PARTITIONS, FeatureGroup
+from orchard.functions.time import utc_partition_values
+from orchard.schema import EVENT_TIME, PARTITIONS, FeatureGroup
 
+APPEND_ID = "append_id"
 
-def append_feature_log(df: DataFrame, path: str) -> None:
-    """Append log rows, partitioned by event-time hour.
 
-    The rebalance hint lets adaptive execution split a large hour over several tasks and
-    merge small hours, instead of one task per hour (a normal batch is a single hour).
-    """
+def append_once(df: DataFrame, path: str, append_id: str | None = None, partitions: tuple[str, ...] = ()) -> None:
+    """Append rows under an id; the same rows appended again under that id change nothing."""
     (
-        df.hint("rebalance", *PARTITIONS)
-        .write.partitionBy(*PARTITIONS)
-        .mode("append")
+        df.withColumn(APPEND_ID, F.lit(append_id or uuid.uuid4().hex))
+        .write.partitionBy(APPEND_ID, *partitions)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
     )
 
 
+def append_feature_log(df: DataFrame, path: str, append_id: str | None = None) -> None:
+    """Append log rows, partitioned by the hour that their event time names.
+
+    The rebalance hint lets adaptive execution split a large hour over several tasks and
+    merge small hours, instead of one task per hour (a normal batch is a single hour).
+    """
+    hours = utc_partition_values(F.try_to_timestamp(F.col(EVENT_TIME)))
+    append_once(df.withColumns(hours).hint("rebalance", *PARTITIONS), path, append_id, tuple(PARTITIONS))
+
+
 def read_feature_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every version in the log, typed and ordered as declared."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

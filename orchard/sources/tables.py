@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,3 +17,13 @@ def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet table, or None where nothing was written yet; any other failure is raised."""
+    try:
+        return scan_parquet(spark, path, schema)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -29,7 +29,7 @@ def start_scoring(
     out_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     key: str = KEY,
 ) -> StreamingQuery:
     """Start scoring request files arriving under ``requests_dir``."""

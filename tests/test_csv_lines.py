@@ -163,3 +163,12 @@ def test_validation_summary_counts_each_line_once(spark, sf):
         want[k] = want.get(k, 0) + 1
     got = {(r.source_file, r.outcome): r.lines for r in csv_lines.validation_summary(csv_lines.validate_customer_lines(lines)).collect()}
     assert got == want
+
+
+def test_long_fields_and_line_breaks_in_numbers(spark):
+    long = "x" * 200_000
+    line = f'"{long}",12\r,Male,1,2,North,Single,0,Employed,3,4,1'  # made up: one very long quoted id
+    lines = spark.createDataFrame([("f", "customers", 2, line)], "source_file string, feed string, line_no long, line string")
+    row = csv_lines.parse_customer_lines(lines).first()
+    assert row.customer_id == long and row.age is None
+    assert csv_lines.validate_customer_lines(lines).first().reason == "bad_integer"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -109,7 +112,7 @@ def test_as_of_cutoff_prunes_hour_partitions(spark, sf, scratch_dir):
     append_feature_log(log, scratch_dir)
     stored = read_feature_log(spark, scratch_dir, log.schema)
     cutoff = "2024-06-30T23:59:59.999Z"
-    snap = versions.snapshot_as_of(stored, cutoff)
+    snap = versions.snapshot_as_of(stored, cutoff, hourly=True)
     plan = snap._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     want = versions.snapshot_as_of(log, cutoff)
@@ -143,19 +146,53 @@ def test_current_table_merges_an_empty_batch(spark, scratch_dir):
 
 
 def test_streaming_log_never_shows_files_of_an_unfinished_batch(spark, sf, scratch_dir):
-    import glob
-    import shutil
-
     landing = read_table(spark, sf, "customer_landing")
     group = FeatureGroup.from_defs(read_table(spark, sf, "feature_defs"), DEFAULT_GROUP)
     args = (f"{scratch_dir}/landing", group, f"{scratch_dir}/log", f"{scratch_dir}/q", f"{scratch_dir}/ck")
     landing.write.parquet(f"{scratch_dir}/landing/0")
     committed = feature_ingest.ingest_available(spark, *args).count()
-    # a copy of a data file placed in a partition folder outside any committed micro-batch,
-    # as an interrupted batch would leave behind
-    data_file = sorted(glob.glob(f"{scratch_dir}/log/year=*/month=*/day=*/hour=*/*.parquet"))[0]
-    partition = data_file.rsplit("/", 1)[0]
-    before = spark.read.parquet(partition).count()
-    shutil.copy(data_file, f"{partition}/part-99999-left-behind.parquet")
-    assert spark.read.parquet(partition).count() > before
+    # a copy of an append where an interrupted job leaves its files: in the writer's staging folder
+    append = glob.glob(f"{scratch_dir}/log/append_id=*")[0]
+    shutil.copytree(append, f"{scratch_dir}/log/.spark-staging-left-behind/append_id=unfinished")
     assert feature_ingest.ingest_available(spark, *args).count() == committed
+
+
+def test_batch_and_streaming_appends_share_one_log(spark, sf, scratch_dir):
+    landing = read_table(spark, sf, "customer_landing")
+    group = FeatureGroup.from_defs(read_table(spark, sf, "feature_defs"), DEFAULT_GROUP)
+    args = (f"{scratch_dir}/landing", group, f"{scratch_dir}/log", f"{scratch_dir}/q", f"{scratch_dir}/ck")
+    batch = encode_landing(landing.where("batch_id % 2 = 0"), group)
+    append_feature_log(batch, f"{scratch_dir}/log", "first")
+    landing.where("batch_id % 2 = 1").write.parquet(f"{scratch_dir}/landing/0")
+    whole = batch.count() + encode_landing(landing.where("batch_id % 2 = 1"), group).count()
+    assert feature_ingest.ingest_available(spark, *args).count() == whole
+    append_feature_log(batch, f"{scratch_dir}/log", "first")  # a retried append
+    assert read_feature_log(spark, f"{scratch_dir}/log", group.log_schema).count() == whole
+    append_feature_log(batch, f"{scratch_dir}/log")
+    assert read_feature_log(spark, f"{scratch_dir}/log", group.log_schema).count() == whole + batch.count()
+
+
+def test_reopened_table_keeps_its_buckets(spark, sf, scratch_dir):
+    log = read_table(spark, sf, "feature_log")
+    CurrentTable(spark, f"{scratch_dir}/t", log.schema, buckets=2).merge(log)
+    again = CurrentTable(spark, f"{scratch_dir}/t", log.schema, buckets=5)
+    again.merge(log.limit(3))
+    want = versions.latest_snapshot(log)
+    assert again.buckets == 2
+    assert again.live().exceptAll(want).count() == 0 and want.exceptAll(again.live()).count() == 0
+
+
+def test_a_read_error_stops_a_merge(spark, sf, scratch_dir):
+    log = read_table(spark, sf, "feature_log").limit(10)
+    CurrentTable(spark, f"{scratch_dir}/t", log.schema, buckets=1).merge(log)
+    for file in glob.glob(f"{scratch_dir}/t/_commits/*.parquet"):
+        with open(file, "wb") as damaged:  # made up: a file that storage returns cut short
+            damaged.write(b"PAR1")
+    with pytest.raises(Exception, match="_commits|footer|Parquet|parquet"):
+        CurrentTable(spark, f"{scratch_dir}/t", log.schema).merge(log)
+
+
+def test_cutoffs_ignore_partitions_that_disagree_with_the_event_time(spark, sf):
+    row = read_table(spark, sf, "feature_log").where("created_time < '2024-06'").limit(1)
+    odd = row.withColumn("month", F.lit("12"))
+    assert versions.filter_as_of(odd, "2024-06-30T23:59:59.999Z").count() == 1

@@ -54,3 +54,9 @@ def test_label_filter_reads_text_as_a_number(spark):
 def test_select_features_drops_non_features_in_order(spark):
     df = spark.createDataFrame([], "customer_id string, age int, target string, b int, created_time string, year int, version_rank int")
     assert prepare.select_features(df).columns == ["age", "b"]
+
+
+def test_only_decimal_numbers_are_labels(spark):
+    texts = ["1", "1.0", " 1", "1e0", "1d", "1f", "0x1p0", "1\n2", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "target string")
+    assert [r.target for r in prepare.filter_label(df, 1).collect()] == ["1", "1.0", " 1", "1e0"]

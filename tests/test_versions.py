@@ -147,14 +147,15 @@ def test_ranking_spreads_a_hot_key_and_matches_a_window(spark):
     rows += [(f"k{i % 40}", i, "2024-02-01T00:00:00.000Z", i % 9, False) for i in range(1200)]
     rows += [(None, 1, "2024-02-01T00:00:00.000Z", 1, False), (None, 2, "2024-02-01T00:00:00.000Z", 1, False)]
     log = _log(spark, rows).repartition(5)
-    assert versions.has_hot_key(log, "customer_id", 6)
-    ranked = versions.rank_versions(log, partitions=6)
     w = Window.partitionBy("customer_id").orderBy(*versions.version_order(log.columns))
     plain = log.withColumn("version_rank", F.row_number().over(w))
-    assert ranked.exceptAll(plain).count() == 0 and plain.exceptAll(ranked).count() == 0
-    spread = log.repartitionByRange(6, F.col("customer_id").asc_nulls_first(), *versions.version_order(log.columns))
-    hot_parts = spread.where(F.col("customer_id") == "hot").select(F.spark_partition_id()).distinct().count()
-    assert hot_parts > 1
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranked = versions.rank_versions(log)
+            assert ranked.exceptAll(plain).count() == 0 and plain.exceptAll(ranked).count() == 0
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_multi_cutoff_states_limit_each_key_and_cutoff_before_the_shuffle(spark, sf):

@@ -60,9 +60,8 @@ def test_generated_logs(spark, log):
     df = spark.createDataFrame(log, SCHEMA).repartition(3)
     got = sorted([tuple(r) for r in versions.latest_snapshot(df).collect()], key=repr)
     assert got == py_live(log)
-    for rank in (versions.rank_versions, versions.rank_versions_spread):
-        ranked = sorted([tuple(r) for r in rank(df, partitions=4).collect()], key=repr)
-        assert ranked == py_ranked(log)
+    ranked = sorted([tuple(r) for r in versions.rank_versions(df).collect()], key=repr)
+    assert ranked == py_ranked(log)
     cutoff = CUTOFFS[0][1]
     as_of = sorted([tuple(r) for r in versions.snapshot_as_of(df, cutoff).collect()], key=repr)
     assert as_of == py_live([r for r in log if r[2] <= cutoff])
