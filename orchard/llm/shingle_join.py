@@ -50,8 +50,12 @@ class SetJoin:
         fresh[1:] = (hashes[1:] != hashes[:-1]) | (index[1:] != index[:-1])
         return index[fresh], hashes[fresh]
 
+    def most_differing(self, total: np.ndarray) -> np.ndarray:
+        """Elements in which two linked sets of ``total`` elements together differ at most."""
+        return total * (100 - self.percent) // (100 + self.percent)
+
     def size_classes(self, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each class of sizes the first size, the parts in which its sets are compared, and the spare parts.
+        """The first size of each class and of one more, the parts in which a class is compared, and the spare parts.
 
         Linked sets lie in one class or in neighbouring ones. Spare parts are those beyond
         what ensures one that agrees: with as many, at least one more part agrees than a
@@ -64,17 +68,21 @@ class SetJoin:
         begins += [100 * begins[-1] // self.percent + 1]
         parts, spares = [], []
         for i, end in enumerate(begins[1:]):
-            needed = 2 * (end - 1) * (100 - self.percent) // (100 + self.percent) + 1
+            needed = self.most_differing(2 * (end - 1)) + 1
             spare, bare = 2, 1e9
             while bare + 4 * bare**0.5 > spare and spare < needed:
                 spare += 1
                 bare = (needed + spare) * np.exp(-begins[max(i - 1, 0)] / (needed + spare))
             parts.append(needed + spare)
             spares.append(spare)
-        return np.array(begins[:-1], np.int64), np.array(parts, np.int64), np.array(spares, np.int64)
+        return np.array(begins, np.int64), np.array(parts, np.int64), np.array(spares, np.int64)
+
+    def part_keys(self, text: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the parts of each set, as (text, key, least); linked sets have keys in common.
 
-    def part_keys(self, text: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the parts of each set, as (text, key); linked sets have a key in common."""
+        A set is cut up once for its own class and once for the next. ``least`` is how many
+        keys of one cut any linked set must share with it.
+        """
         sizes = np.bincount(text, minlength=texts)
         begins, parts, spares = self.size_classes(int(sizes.max(initial=0)))
         own = np.searchsorted(begins, sizes, "right") - 1
@@ -87,12 +95,14 @@ class SetJoin:
             fresh[1:] = (text[1:] != text[:-1]) | (part[1:] != part[:-1])
             begin = np.flatnonzero(fresh)
             sums = np.add.reduceat(values, begin) if len(begin) else values
-            out.append((text[begin], _part_key(sums, part[begin], kind[text[begin]])))
             filled = np.bincount(text[begin], minlength=texts)
+            partner = np.minimum(100 * sizes // self.percent, begins[kind + 1] - 1)
+            least = np.maximum(filled - self.most_differing(sizes + partner), 1)
+            out.append((text[begin], _part_key(sums, part[begin], kind[text[begin]]), least[text[begin]]))
             for i in np.flatnonzero((sizes > 0) & (count - filled > spares[kind])):
                 bare = np.setdiff1d(np.arange(count[i]), part[begin][text[begin] == i])
-                out.append((np.full(len(bare), i), _part_key(np.zeros(len(bare), np.uint64), bare, np.full(len(bare), kind[i]))))
-        return np.concatenate([t for t, _ in out]), np.concatenate([k for _, k in out])
+                out.append((np.full(len(bare), i), _part_key(np.zeros(len(bare), np.uint64), bare, np.full(len(bare), kind[i])), np.full(len(bare), least[i])))
+        return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
     def linked(self, sets: list[np.ndarray]) -> np.ndarray:
         """For each set the first set it is connected to by links, from the product of incidences."""
@@ -152,7 +162,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
                 text, hashes = join.shingles(part.column("text"))
                 sums = _set_keys(text, hashes, len(part))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(sums)), _lists(*join.part_keys(text, hashes, len(part)), len(part))], ["set", "parts"]
+                    [pa.array(signed(sums)), _lists(*join.part_keys(text, hashes, len(part))[:2], len(part))], ["set", "parts"]
                 )
 
     known = documents.where("doc_id is not null")
@@ -164,8 +174,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         for batch in batches:
             for part in slices(batch):
                 text, hashes = join.shingles(part.column("text"))
-                at, keys = join.part_keys(text, hashes, len(part))
+                at, keys, least = join.part_keys(text, hashes, len(part))
                 passed = met.passes(keys)
+                # A set that meets others in fewer parts than any linked one must share is linked with none.
+                passed[passed] = np.bincount(at[passed], minlength=len(part))[at[passed]] >= least[passed]
                 sizes = np.bincount(text, minlength=len(part))
                 columns = [pa.array(sizes), pa.array(signed(_set_keys(text, hashes, len(part))), mask=sizes == 0)]
                 yield pa.RecordBatch.from_arrays(
