@@ -22,8 +22,8 @@ from orchard.llm.shared_keys import connected_components, key_filter
 from orchard.llm.text_hashing import FOLDED_WEIGHTS, gram_hashes, hash_words, mix, signed, slices
 from orchard.session import run_folder
 
-#: N-grams in one block of a family; a pair of blocks is compared at once.
-BLOCK_GRAMS = 1_000_000
+#: N-grams and sets in one block of a family; a pair of blocks is compared at once.
+BLOCK_GRAMS, BLOCK_SETS = 1_000_000, 1_000
 PRODUCT_COLUMNS = 2048
 
 
@@ -213,7 +213,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     grams = known.withColumns({"doc_id": F.col("doc_id").cast("long"), "key": F.xxhash64(F.col("doc_id").cast("long"))}).mapInArrow(
         contents, "doc_id long, grams array<long>"
     )
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).cast("int").alias("blocks"))
+    blocks = members.groupBy("family").agg(F.greatest(F.ceil(F.sum("n") / BLOCK_GRAMS), F.ceil(F.count("n") / BLOCK_SETS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # Every pair of blocks meets in one group; a single block is a group by itself.
     other = F.when(F.col("blocks") > 1, F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("own"))).otherwise(F.array(F.lit(0)))
