@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("feature_defs", "feature_log", "customer_landing", "landing_lines", "score_requests", "run_metrics", "holdout_scores")
+TABLES = ("feature_defs", "feature_log", "customer_landing", "landing_lines", "score_requests", "run_metrics", "holdout_scores", "scoring_results")
 
 
 @pytest.fixture(scope="session")
