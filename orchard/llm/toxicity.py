@@ -49,13 +49,21 @@ def swap_identities(text: str) -> str:
     return _TERM.sub(lambda m: _SWAPS[m[0].lower()], text)
 
 
-def text_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of (text, bucket) for the words and word beginnings of the texts."""
+def text_buckets(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of (text, bucket) for the words and word beginnings of the texts.
+
+    With ``chosen``, only pairs with one of these buckets.
+    """
     words = hash_words(texts, NOT_WORD, FOLDED_WEIGHTS, BEGINNINGS)
     index = words.text_index().astype(np.uint64)
-    hashed = [words.hashes, *words.prefixes.values()]
-    pairs = np.concatenate([((index << np.uint64(BUCKET_BITS)) | (h >> np.uint64(64 - BUCKET_BITS)))[h != 0] for h in hashed])
-    pairs = np.unique(pairs)
+    wanted = np.full(1 << BUCKET_BITS, chosen is None)
+    wanted[[] if chosen is None else chosen] = True
+    pairs = []
+    for hashed in (words.hashes, *words.prefixes.values()):
+        bucket = hashed >> np.uint64(64 - BUCKET_BITS)
+        kept = np.flatnonzero((hashed != 0) & wanted[bucket])
+        pairs.append((index[kept] << np.uint64(BUCKET_BITS)) | bucket[kept])
+    pairs = np.unique(np.concatenate(pairs))
     return (pairs >> np.uint64(BUCKET_BITS)).astype(np.int64), (pairs & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
 
 
@@ -70,7 +78,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         table = np.zeros(1 << BUCKET_BITS, np.float32)
         table[self.buckets] = self.weights
-        text, bucket = text_buckets(texts)
+        text, bucket = text_buckets(texts, self.buckets)
         sums = np.bincount(text, table[bucket], len(texts)) + self.intercept
         return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
@@ -147,22 +155,21 @@ def fit_toxicity(
     buckets = np.sort(np.array([r.bucket for r in ranked.select("bucket").collect()], np.int64))
 
     def places(texts: pa.Array) -> list[np.ndarray]:
-        text, bucket = text_buckets(texts)
-        place = np.minimum(np.searchsorted(buckets, bucket), max(len(buckets) - 1, 0))
-        known = buckets[place] == bucket if len(buckets) else np.zeros(len(bucket), bool)
-        return np.split(place[known], np.searchsorted(text[known], np.arange(1, len(texts))))
+        text, bucket = text_buckets(texts, buckets)
+        return np.split(np.searchsorted(buckets, bucket), np.searchsorted(text, np.arange(1, len(texts))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                swapped = [swap_identities(t) for t in texts]
-                new = places(pa.array(swapped))
+                # Only texts that name a group have a counterfactual to encode.
+                swapped = [s if (s := swap_identities(t)) != t else None for t in texts]
+                new = places(pa.array(swapped, pa.string()))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("toxic").cast(pa.int64()),
                         pa.array([p.tolist() for p in places(pa.array(texts))], pa.list_(pa.int64())),
-                        pa.array([p.tolist() if a != b else None for p, a, b in zip(new, texts, swapped, strict=True)], pa.list_(pa.int64())),
+                        pa.array([None if s is None else p.tolist() for p, s in zip(new, swapped, strict=True)], pa.list_(pa.int64())),
                     ],
                     ["toxic", "places", "swapped"],
                 )
