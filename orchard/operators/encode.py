@@ -6,10 +6,9 @@ It is fitted in one aggregation over all columns at once (an explode to
 ``(feature, label)`` pairs with map-side partial counts), so the cost is one scan and a
 shuffle of at most one row per distinct label per task.
 
-Encoding a row needs the vocabulary on every executor. A vocabulary is a schema-like
-object whose size is the number of distinct labels, so it is collected once, checked
-against ``max_labels`` and compiled into literal map and array expressions; a column
-with more labels than that is refused rather than broadcast blindly.
+Rows are encoded by joins to the vocabulary, so a column may have any number of labels;
+Spark broadcasts a small vocabulary and shuffles a large one. Only the wide form, which
+makes a table column of every label, collects them.
 """
 
 from __future__ import annotations
@@ -61,7 +60,7 @@ def first_batch(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
 
 
 def collect_vocabulary(vocab: DataFrame, columns: Sequence[str], max_labels: int = DEFAULT_MAX_LABELS) -> dict[str, list[str]]:
-    """The fitted labels of each column in index order.
+    """The fitted labels of each column in index order, for tables with a column per label.
 
     At most ``max_labels`` labels per column are fetched (index order is known from the
     fit, so the check needs no separate pass); a column with more is refused.
@@ -76,13 +75,10 @@ def collect_vocabulary(vocab: DataFrame, columns: Sequence[str], max_labels: int
     return out
 
 
-def index_column(value: Column, labels: Sequence[str]) -> Column:
-    """A label's vocabulary index as a double; null and unseen values give ``len(labels)``."""
-    k = len(labels)
-    if not k:
-        return F.lit(0.0)
-    mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
-    return F.coalesce(F.try_element_at(mapping, value), F.lit(float(k)))
+def label_counts(vocab: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Number of labels of each column."""
+    found = vocab.where(F.col("feature").isin(*columns)).groupBy("feature").agg(F.max("idx") + 1).collect()
+    return dict.fromkeys(columns, 0) | dict(map(tuple, found))
 
 
 def one_hot_column(index: Column, k: int) -> Column:
@@ -98,16 +94,30 @@ def one_hot_column(index: Column, k: int) -> Column:
     )
 
 
-def index_categories(df: DataFrame, vocab: dict[str, list[str]], keep: Sequence[str] = ()) -> DataFrame:
-    """``<column>_idx`` for each categorical in ``vocab``."""
-    return df.select(*keep, *[index_column(F.col(c), labels).alias(f"{c}_idx") for c, labels in vocab.items()])
+def _indexed(df: DataFrame, vocab: DataFrame, sizes: dict[str, int], keep: Sequence[str]) -> DataFrame:
+    out = df.select(*dict.fromkeys([*keep, *sizes]))
+    for c, k in sizes.items():
+        labels = vocab.where(F.col("feature") == c).select(F.col("label").alias("_label"), F.col("idx").alias("_idx"))
+        out = (
+            out.join(labels, F.col(c) == F.col("_label"), "left")
+            .withColumn(f"{c}_idx", F.coalesce("_idx", F.lit(k)).cast("double")).drop("_label", "_idx")
+        )
+    return out
+
+
+def index_categories(df: DataFrame, vocab: DataFrame, columns: Sequence[str] = CATEGORICALS, keep: Sequence[str] = ()) -> DataFrame:
+    """``<column>_idx``: the label's index in ``vocab`` (see ``fit_vocabulary``) as a double.
+
+    Null and unseen values give the number of labels.
+    """
+    return _indexed(df, vocab, label_counts(vocab, columns), keep).select(*keep, *[f"{c}_idx" for c in columns])
 
 
-def one_hot_vectors(df: DataFrame, vocab: dict[str, list[str]], keep: Sequence[str] = ()) -> DataFrame:
-    """``<column>_vec`` for each categorical in ``vocab``, as arrays of doubles."""
-    return df.select(
-        *keep,
-        *[one_hot_column(index_column(F.col(c), labels), len(labels)).alias(f"{c}_vec") for c, labels in vocab.items()],
+def one_hot_vectors(df: DataFrame, vocab: DataFrame, columns: Sequence[str] = CATEGORICALS, keep: Sequence[str] = ()) -> DataFrame:
+    """``<column>_vec`` for each column, as arrays of doubles with one slot per label of ``vocab``."""
+    sizes = label_counts(vocab, columns)
+    return _indexed(df, vocab, sizes, keep).select(
+        *keep, *[one_hot_column(F.col(f"{c}_idx"), k).alias(f"{c}_vec") for c, k in sizes.items()]
     )
 
 
@@ -126,20 +136,18 @@ def kept_labels(vocab: DataFrame) -> DataFrame:
     )
 
 
-def indicator_columns_long(df: DataFrame, kept: dict[str, list[str]], keep: Sequence[str] = (), null_label: str = "N/A") -> DataFrame:
+def indicator_columns_long(
+    df: DataFrame, kept: DataFrame, columns: Sequence[str] = CATEGORICALS, keep: Sequence[str] = (), null_label: str = "N/A"
+) -> DataFrame:
     """One ``(feature, label, column_name, value)`` row per input row and kept label.
 
     ``value`` is 1 when the row's category (null read as ``null_label``) equals the label
-    exactly. Baseline and unseen categories give all zeros. Each row's categories are
-    joined to the kept labels of their column, a table bounded by the vocabulary size
-    check and therefore broadcast.
+    exactly. Baseline and unseen categories give all zeros. ``kept`` is a table of kept
+    labels (see ``kept_labels``), to which each row's categories are joined by column.
     """
-    spark = df.sparkSession
-    labels = spark.createDataFrame(
-        [(f, lab) for f, labs in kept.items() for lab in labs], "feature string, label string"
-    ).withColumn("column_name", indicator_name(F.col("feature"), F.col("label")))
-    pairs = category_pairs(df, list(kept), null_label, keep=keep).withColumnRenamed("label", "_value")
-    joined = pairs.join(F.broadcast(labels), "feature")
+    labels = kept.select("feature", "label", "column_name")
+    pairs = category_pairs(df, columns, null_label, keep=keep).withColumnRenamed("label", "_value")
+    joined = pairs.join(labels, "feature")
     return joined.select(
         *keep, "feature", "label", "column_name", (F.col("_value") == F.col("label")).cast("int").alias("value")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orchard.operators import encode, prepare, profile
 from orchard.schema import CATEGORICALS, MEASURES, RAW_COLUMNS
+from orchard.session import run_folder
 from orchard.sources.tables import read_table
 
 _LANDING_COLS = (*RAW_COLUMNS, "batch_id", "landed_at", "source_file")
@@ -207,9 +208,11 @@ def kept_labels(spark: SparkSession, root: str) -> DataFrame:
     return encode.kept_labels(encode.fit_vocabulary(_landing(spark, root)))
 
 
-def _first_batch_vocab(landing: DataFrame, null_label: str | None) -> dict[str, list[str]]:
-    first = encode.first_batch(landing)
-    return encode.collect_vocabulary(encode.fit_vocabulary(first, CATEGORICALS, null_label), CATEGORICALS)
+def _first_batch_vocab(landing: DataFrame, null_label: str | None) -> DataFrame:
+    """The first batch's vocabulary, written once because every encoded column reads it."""
+    path = run_folder(landing.sparkSession, "vocabulary")
+    encode.fit_vocabulary(encode.first_batch(landing), CATEGORICALS, null_label).write.parquet(path)
+    return landing.sparkSession.read.parquet(path)
 
 
 _FIRST_BATCH = "SELECT * FROM customer_landing WHERE batch_id = (SELECT min(batch_id) FROM customer_landing)"
@@ -258,8 +261,7 @@ FROM pairs p JOIN kept k ON k.feature = p.feature
 def indicator_columns_long(spark: SparkSession, root: str) -> DataFrame:
     """0/1 indicators of each row's categories for the kept labels, in long form."""
     landing = _landing(spark, root)
-    vocab = _first_batch_vocab(landing, "N/A")
-    kept = {c: labels[:-1] for c, labels in vocab.items()}
+    kept = encode.kept_labels(_first_batch_vocab(landing, "N/A"))
     return encode.indicator_columns_long(landing, kept, keep=["customer_id", "batch_id"])
 
 

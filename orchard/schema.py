@@ -122,20 +122,17 @@ class FeatureGroup:
         return T.StructType(fields)
 
     @classmethod
-    def from_defs(cls, defs: DataFrame, name: str, max_columns: int = 10_000) -> "FeatureGroup":
-        """Load one group's declaration. A group is a schema, so its size is bounded and checked."""
+    def from_defs(cls, defs: DataFrame, name: str) -> "FeatureGroup":
+        """Load one group's declaration: a schema, a row for each column of a table."""
         rows = (
             defs.where(F.col("group_name") == name)
             .select("position", "feature_name", "feature_type", "role", "source_column", "label")
             .dropDuplicates(["feature_name"])
             .orderBy("position")
-            .limit(max_columns + 1)
             .collect()
         )
         if not rows:
             raise ValueError(f"feature group {name!r} is not declared")
-        if len(rows) > max_columns:
-            raise ValueError(f"feature group {name!r} declares more than {max_columns} columns")
         columns = tuple((r.feature_name, r.feature_type, r.role) for r in rows)
         indicators = tuple(
             Indicator(r.feature_name, r.source_column, r.label) for r in rows if r.role == "indicator"

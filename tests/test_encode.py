@@ -24,12 +24,21 @@ def test_vocabulary_orders_by_count_then_label(spark):
 
 def test_index_and_one_hot_of_unseen_and_null(spark):
     df = _letters(spark, list("cccbbaaz"))
-    labels = encode.collect_vocabulary(encode.fit_vocabulary(df, ["c"], None), ["c"])
+    labels = encode.fit_vocabulary(df, ["c"], None)
     probe = _letters(spark, ["a", "q", None])
-    idx = [r.c_idx for r in encode.index_categories(probe, labels).collect()]
-    assert idx == [1.0, 4.0, 4.0]
-    vecs = [r.c_vec for r in encode.one_hot_vectors(probe, labels).collect()]
-    assert vecs == [[0.0, 1.0, 0.0, 0.0], [0.0] * 4, [0.0] * 4]
+    idx = {r.c: r.c_idx for r in encode.index_categories(probe, labels, ["c"], keep=["c"]).collect()}
+    assert idx == {"a": 1.0, "q": 4.0, None: 4.0}
+    vecs = {r.c: r.c_vec for r in encode.one_hot_vectors(probe, labels, ["c"], keep=["c"]).collect()}
+    assert vecs == {"a": [0.0, 1.0, 0.0, 0.0], "q": [0.0] * 4, None: [0.0] * 4}
+
+
+def test_a_column_may_have_any_number_of_labels(spark):
+    df = spark.range(20_000).select(F.format_string("%05d", "id").alias("c"))
+    vocab = encode.fit_vocabulary(df, ["c"])
+    indexed = encode.index_categories(df, vocab, ["c"], keep=["c"])
+    assert indexed.where(F.col("c").cast("double") == F.col("c_idx")).count() == 20_000
+    long = encode.indicator_columns_long(df.where("c in ('00007', '19999')"), encode.kept_labels(vocab), ["c"], keep=["c"])
+    assert long.agg(F.count(F.lit(1)), F.sum("value")).first()[:] == (2 * 19_999, 1)
 
 
 def test_indicators_of_baseline_unseen_and_null_are_all_zero(spark):
@@ -68,19 +77,19 @@ def test_declared_label_that_is_null_matches_nothing(spark):
 
 def test_parity_with_mllib_indexer_and_encoder(spark, sf):
     landing = read_table(spark, sf, "customer_landing").select("customer_id", "region").fillna("N/A", ["region"])
-    vocab = encode.collect_vocabulary(encode.fit_vocabulary(landing, ["region"]), ["region"])
+    vocab = encode.fit_vocabulary(landing, ["region"])
     indexer = StringIndexer(inputCol="region", outputCol="region_idx", handleInvalid="keep").fit(landing)
-    assert indexer.labels == vocab["region"]
+    assert indexer.labels == encode.collect_vocabulary(vocab, ["region"])["region"]
     enc = OneHotEncoder(inputCol="region_idx", outputCol="v").fit(indexer.transform(landing))
     ml = enc.transform(indexer.transform(landing)).select(vector_to_array("v").alias("v"))
-    ours = encode.one_hot_vectors(landing, vocab).select(F.col("region_vec").alias("v"))
+    ours = encode.one_hot_vectors(landing, vocab, ["region"]).select(F.col("region_vec").alias("v"))
     assert ml.exceptAll(ours).count() == 0 and ours.exceptAll(ml).count() == 0
 
 
 def test_each_feature_indicators_sum_to_zero_or_one(spark, sf):
     landing = read_table(spark, sf, "customer_landing")
-    vocab = encode.collect_vocabulary(encode.fit_vocabulary(landing), ("gender", "region"))
-    kept = {c: v[:-1] for c, v in vocab.items() if c in ("gender", "region")}
-    long = encode.indicator_columns_long(landing.withColumn("_row", F.monotonically_increasing_id()), kept, keep=["_row"])
+    kept = encode.kept_labels(encode.fit_vocabulary(landing))
+    rows = landing.withColumn("_row", F.monotonically_increasing_id())
+    long = encode.indicator_columns_long(rows, kept, ("gender", "region"), keep=["_row"])
     sums = long.groupBy("_row", "feature").agg(F.sum("value").alias("s"))
     assert sums.where(~F.col("s").isin(0, 1)).count() == 0

@@ -4,17 +4,45 @@ from __future__ import annotations
 
 import hashlib
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators import forest, versions
-from orchard.operators.split import class_quotas, stratified_split
+from orchard.operators import forest, split as splitting, versions
+from orchard.operators.split import stratified_split
 from orchard.plans.training import fit_on_train, labelled, split_snapshot
 from orchard.schema import LOG_V1_FEATURES
 from orchard.sources.tables import read_table
 
 
+def class_quotas(counts: dict[str, int], test_size: float) -> dict[str, int]:
+    """A plain reading of the quotas: proportional floors, leftovers to the largest remainders."""
+    n = sum(counts.values())
+    t = math.ceil(Fraction(str(test_size)) * n)
+    if not n:
+        return {c: 0 for c in counts}
+    base = {c: (t * k) // n for c, k in counts.items()}
+    rem = {c: (t * k) % n for c, k in counts.items()}
+    leftover = t - sum(base.values())
+    for c in sorted(counts, key=lambda c: (-rem[c], c))[:leftover]:
+        base[c] += 1
+    return base
+
+
+@pytest.mark.parametrize("counts", [{"0": 760, "1": 740}, {"a": 1, "b": 1, "c": 1}, {"a": 7, "b": 5}, {"x": 3 * 10**17, "y": 10**17 + 1}])
+def test_quotas_as_a_table_equal_the_plain_ones(spark, counts):
+    table = spark.createDataFrame(list(counts.items()), "c string, n long")
+    assert dict(map(tuple, splitting.class_quotas(table, "c", 0.2).collect())) == class_quotas(counts, 0.2)
+
+
+def test_split_of_thousands_of_classes(spark):
+    df = spark.range(12_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 2000).cast("string").alias("c"))
+    split = stratified_split(df, "key", "c")
+    tests = split.groupBy("c").agg(F.count_if(F.col("split") == "test").alias("n"))
+    assert tests.agg(F.sum("n"), F.min("n"), F.max("n"), F.count("n")).first()[:] == (2400, 1, 2, 2000)
+
+
 def test_quotas_follow_largest_remainders():
     assert class_quotas({"0": 760, "1": 740}, 0.2) == {"0": 152, "1": 148}
     assert class_quotas({"a": 1, "b": 1, "c": 1}, 0.2) == {"a": 1, "b": 0, "c": 0}
