@@ -9,6 +9,10 @@ shard, and the segments are streamed through it: their matching statistics give,
 window, the first document that has it. Documents then lose all words of windows that are
 older than themselves.
 
+A short n-gram in many surroundings would put them all into one automaton. Windows of such
+an anchor are filed under the hash of all their words instead. Equal windows still meet,
+and each different one is a segment of its own, so every automaton stays small.
+
 The reference grows with the corpus, so shards are dealt out by anchor to the segments that
 can match them instead of being sent to every document.
 """
@@ -26,10 +30,14 @@ from pyspark.sql import functions as F
 from orchard.llm.shared_keys import KeyFilter, key_filter
 from orchard.llm.text_hashing import Words, gram_hashes, hash_words, mix, signed, slices
 from orchard.llm.token_ids import ragged_take
+from orchard.session import run_folder
 
 ANCHOR_WORDS = 4
 #: Segments that one automaton is built over.
 SHARD_SEGMENTS = 2_000
+#: One in 16 segments sets one of 64 bits of its anchor. With so many bits set, the anchor
+#: has about 1,400 different segments or more and its windows are filed one by one.
+CROWDED_BITS = 48
 
 
 class SuffixAutomaton:
@@ -121,14 +129,17 @@ class Segments:
         return pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
 
 
-def find_segments(texts: pa.Array, window: int) -> Segments:
-    """Every window of every text, in segments."""
+def find_segments(texts: pa.Array, window: int, crowded: KeyFilter | None = None) -> tuple[Segments, np.ndarray]:
+    """Every window of every text, in segments of at most ``window`` windows, and which segments had a crowded anchor.
+
+    A window with a crowded anchor is a segment of its own, with the hash of its words as anchor.
+    """
     words = hash_words(texts)
     text = words.text_index()
     count = len(text) - window + 1
     if count <= 0:
         none = np.zeros(0, np.int64)
-        return Segments(words, none, none, none, none.view(np.uint64), none.view(np.uint64))
+        return Segments(words, none, none, none, none.view(np.uint64), none.view(np.uint64)), none.astype(bool)
     short = min(ANCHOR_WORDS, window)
     grams = gram_hashes(words.hashes, short)
     anchor = grams[:count].copy()
@@ -136,13 +147,19 @@ def find_segments(texts: pa.Array, window: int) -> Segments:
         np.minimum(anchor, grams[i : count + i], out=anchor)
     inside = np.flatnonzero(text[:count] == text[window - 1 :])
     text, anchor = text[inside], anchor[inside]
+    hashes = gram_hashes(words.hashes, window)[inside]
+    alone = np.zeros(len(text), bool) if crowded is None else crowded.passes(anchor)
+    anchor = np.where(alone, hashes, anchor)
     fresh = np.ones(len(text), bool)
-    fresh[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+    fresh[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]) | alone[1:]
     begin = np.flatnonzero(fresh)
+    within = (np.arange(len(text)) - np.repeat(begin, np.diff(np.append(begin, len(text))))) % window
+    begin = np.flatnonzero(within == 0)
     windows = np.diff(np.append(begin, len(text)))
-    hashes = gram_hashes(words.hashes, window)[inside]
-    key = mix(np.add.reduceat(hashes, begin) + windows.astype(np.uint64)) if len(begin) else hashes
-    return Segments(words, text[begin], inside[begin] - words.firsts[text[begin]], windows, anchor[begin], key)
+    # Weighed by place, as the same windows may come in another order.
+    weighed = hashes * (2 * within + 1).astype(np.uint64)
+    key = mix(np.add.reduceat(weighed, begin) + windows.astype(np.uint64)) if len(begin) else hashes
+    return Segments(words, text[begin], inside[begin] - words.firsts[text[begin]], windows, anchor[begin], key), alone[begin]
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -156,18 +173,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = documents.where("doc_id is not null")
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                found = find_segments(part.column("text"), window)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(found.text)), pa.array(signed(found.anchor))], ["doc_id", "anchor"])
-
-    owners = known.mapInArrow(anchors, "doc_id long, anchor long").groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    met = key_filter(owners.where("a < b").select("anchor"))
-
-    first = known.mapInArrow(_shared_segments(met, window, True), "doc_id long, place long, key long, anchor long, passage binary")
-    reference = first.repartition("anchor").groupBy("anchor", "key", "passage").agg(F.min("doc_id").alias("first_id"))
-    shards = reference.sortWithinPartitions("anchor")
+    met, crowded = _shared_anchors(known, window)
+    shards = reference_segments(known, window, met, crowded).sortWithinPartitions("anchor")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -181,7 +188,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))], ["key", "firsts"])
 
     owned = shards.mapInArrow(match, "key long, firsts array<long>").groupBy("key").agg(F.min("firsts").alias("firsts"))
-    uses = known.mapInArrow(_shared_segments(met, window, False), "doc_id long, place long, key long")
+    uses = known.mapInArrow(_shared_segments(met, crowded, window, False), "doc_id long, place long, key long")
     older = F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("place") + i))
     repeats = (
         uses.join(owned, "key").select("doc_id", F.array_compact(older).alias("starts")).where(F.size("starts") > 0)
@@ -210,7 +217,42 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     return documents.join(repeats, "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
 
 
-def _shared_segments(met: KeyFilter, window: int, with_text: bool):
+def _shared_anchors(known: DataFrame, window: int) -> tuple[KeyFilter, KeyFilter | None]:
+    """Anchors that several documents share, and those with too many different segments, if there are any."""
+
+    def owners(crowded: KeyFilter | None) -> DataFrame:
+        def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    found, alone = find_segments(part.column("text"), window, crowded)
+                    if crowded is not None:
+                        found = found.where(alone)
+                    bit = np.where(found.key % np.uint64(16) == 0, np.uint64(1) << (found.key >> np.uint64(58)), np.uint64(0))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id").take(pa.array(found.text)), pa.array(signed(found.anchor)), pa.array(signed(bit))], ["doc_id", "anchor", "bit"]
+                    )
+
+        found = known.mapInArrow(anchors, "doc_id long, anchor long, bit long").groupBy("anchor")
+        return found.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.bit_or("bit").alias("bits")).where("a < b")
+
+    spark = known.sparkSession
+    folder = f"{run_folder(spark, 'repeated_passages')}/anchors"
+    owners(None).select("anchor", (F.bit_count("bits") >= CROWDED_BITS).alias("crowded")).write.parquet(folder)
+    shared = spark.read.parquet(folder)
+    many = shared.where("crowded").select("anchor")
+    if many.isEmpty():
+        return key_filter(shared.select("anchor")), None
+    crowded = key_filter(many)
+    return key_filter(shared.where("not crowded").select("anchor").union(owners(crowded).select("anchor"))), crowded
+
+
+def reference_segments(known: DataFrame, window: int, met: KeyFilter, crowded: KeyFilter | None) -> DataFrame:
+    """Each different segment with a shared anchor and the first document that has it, dealt out by anchor."""
+    first = known.mapInArrow(_shared_segments(met, crowded, window, True), "doc_id long, place long, key long, anchor long, passage binary")
+    return first.repartition("anchor").groupBy("anchor", "key", "passage").agg(F.min("doc_id").alias("first_id"))
+
+
+def _shared_segments(met: KeyFilter, crowded: KeyFilter | None, window: int, with_text: bool):
     """Segments whose anchor may be shared: document, first word and hash.
 
     With text, each different segment comes once per slice of rows, from its first
@@ -221,7 +263,7 @@ def _shared_segments(met: KeyFilter, window: int, with_text: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = find_segments(part.column("text"), window)
+                found, _ = find_segments(part.column("text"), window, crowded)
                 found = found.where(met.passes(found.anchor))
                 if with_text:
                     order = np.lexsort((part.column("doc_id").to_numpy()[found.text], found.key))

@@ -69,8 +69,7 @@ def test_null_ids_and_empty_tables_have_no_links(spark):
     assert shingle_join.near_duplicates(table.limit(0), 3, 90).count() == 0
 
 
-@pytest.mark.parametrize("window", [3, 13])
-def test_repeated_words_are_those_of_brute_force(spark, documents, window):
+def check_repeated_words(spark, documents, window):
     table = spark.createDataFrame([(i, t, "x") for i, t in documents], "doc_id long, text string, kept string")
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(table, window).collect()}
     first = {}
@@ -85,6 +84,30 @@ def test_repeated_words_are_those_of_brute_force(spark, documents, window):
     assert len(found) == len(documents)
 
 
+@pytest.mark.parametrize("window", [3, 13])
+def test_repeated_words_are_those_of_brute_force(spark, documents, window):
+    check_repeated_words(spark, documents, window)
+
+
+def test_equal_windows_in_another_order_are_told_apart(spark):
+    texts = ["b a " * 6 + "b", "a b " * 7, "b a " * 7]
+    check_repeated_words(spark, list(enumerate(texts)), 13)
+
+
+def test_a_phrase_in_many_surroundings_makes_no_large_automaton(spark):
+    """Made-up texts around the same four words; every tenth repeats the surroundings of the one before."""
+    texts = []
+    for i in range(6000):
+        n = i - 1 if i % 10 == 9 else i
+        texts.append(" ".join([f"new{i}", *(f"l{n}x{k}" for k in range(12)), "at the same time", *(f"r{n}x{k}" for k in range(12))]))
+    documents = list(enumerate(texts))
+    table = spark.createDataFrame(documents, "doc_id long, text string")
+    met, crowded = repeated_passages._shared_anchors(table, 13)
+    sizes = repeated_passages.reference_segments(table, 13, met, crowded).groupBy("anchor").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= repeated_passages.SHARD_SEGMENTS
+    check_repeated_words(spark, documents, 13)
+
+
 def test_automaton_knows_the_first_owner_of_every_window():
     automaton = repeated_passages.SuffixAutomaton()
     texts = {5: b"a b a b c", 2: b"b a b d", 9: b"a b c a b a b"}
