@@ -4,8 +4,9 @@ A page's text is cut into blocks, each with its path of tags from the root. Over
 blocks of a path, text length and punctuation are averaged, smoothed along the page and
 fused into one score; paths above the page's mean score hold its content. The smallest
 element around most of that content is the article, and its blocks are the main text.
-Parts that markup names as something else (menus, notices, adverts, forms, comments) never
-take part.
+Elements for something else (menus, footers, forms) never take part. Neither do parts whose
+class, id or role names them so (notices, adverts, comments), unless they hold most of the
+text: such words also stand for a layout or a topic, as in "with-sidebar".
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame
 #: Elements whose content is not text of the page, skipped up to their end tag.
 RAW = "script|style|noscript|template|textarea|iframe|svg|select|title"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+    rf"|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)|</?[a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -45,6 +48,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 ARTICLES = ("article", "main")
+#: Share of a page's text from which its longest article element counts as the article.
+LEAST_ARTICLE = 0.1
 
 
 @dataclass
@@ -55,15 +60,29 @@ class Block:
     text: str
 
 
+class Element(NamedTuple):
+    """An open element: tag, its name in a path and what it lies in."""
+
+    tag: str
+    name: str
+    #: Whether it lies in an element that is never part of the article.
+    beside: bool
+    #: Where the parts around it begin that are named as something else.
+    parts: tuple[int, ...]
+    #: Where the closest article element begins.
+    article: int | None
+
+
 def blocks(html: str) -> list[Block]:
     """Blocks of text of a page, in page order, without parts beside the article."""
-    stack: list[tuple[str, str, bool]] = []  # tag, its name in a path, whether it lies beside the article
-    found: list[Block] = []
+    stack: list[Element] = []
+    found: list[tuple[Block, tuple[int, ...], int | None]] = []
     text: list[str] = []
 
     def flush() -> None:
-        if text and (folded := " ".join(unescape("".join(text)).split())) and not (stack and stack[-1][2]):
-            found.append(Block(tuple(name for _, name, _ in stack), folded))
+        if text and (folded := " ".join(unescape("".join(text)).split())) and not (stack and stack[-1].beside):
+            block = Block(tuple(e.name for e in stack), folded)
+            found.append((block, stack[-1].parts, stack[-1].article) if stack else (block, (), None))
         text.clear()
 
     at = 0
@@ -80,32 +99,56 @@ def blocks(html: str) -> list[Block]:
             continue
         flush()
         if m[2]:
-            place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
             if place is not None:
                 del stack[place:]
         elif tag not in VOID:
             if tag in ALONE:
-                place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ALONE or stack[i][0] in ("ul", "ol", "dl", "table", "div")), None)
-                if place is not None and stack[place][0] in ALONE and (stack[place][0] == tag or stack[place][0] == "p"):
+                place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag in ALONE or stack[i].tag in ("ul", "ol", "dl", "table", "div")), None)
+                if place is not None and stack[place].tag in ALONE and (stack[place].tag == tag or stack[place].tag == "p"):
                     del stack[place:]
-            elif stack and stack[-1][0] == "p":
+            elif stack and stack[-1].tag == "p":
                 stack.pop()
-            stack.append(_element(tag, m[4], stack))
+            stack.append(_element(tag, m[4], stack, m.start()))
     if at < len(html):
         text.append(html[at:])
     flush()
-    return found
+    dropped = _parts_beside(found)
+    return [block for block, parts, _ in found if dropped.isdisjoint(parts)]
 
 
-def _element(tag: str, attributes: str, stack: list[tuple[str, str, bool]]) -> tuple[str, str, bool]:
+def _parts_beside(found: list[tuple[Block, tuple[int, ...], int | None]]) -> set[int]:
+    """Parts named as something else that hold at most half of the longest article element's text.
+
+    Where no such element has ``LEAST_ARTICLE`` of the page's text, the whole page counts instead.
+    """
+    if not any(parts for _, parts, _ in found):
+        return set()
+    articles: dict[int | None, int] = {}
+    for block, _, article in found:
+        articles[article] = articles.get(article, 0) + len(block.text)
+    total = sum(articles.values())
+    articles.pop(None, None)
+    longest = max(articles, key=articles.__getitem__, default=None)
+    if longest is not None and articles[longest] < LEAST_ARTICLE * total:
+        longest = None
+    held: dict[int, int] = {}
+    for block, parts, article in found:
+        for part in parts:
+            held[part] = held.get(part, 0) + (len(block.text) if longest in (None, article) else 0)
+    return {part for part, length in held.items() if 2 * length <= (total if longest is None else articles[longest])}
+
+
+def _element(tag: str, attributes: str, stack: list[Element], at: int) -> Element:
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-    within = any(t in ARTICLES for t, _, _ in stack)
-    beside = bool(stack) and stack[-1][2]
+    within = any(e.tag in ARTICLES for e in stack)
+    beside, parts, article = (stack[-1].beside, stack[-1].parts, stack[-1].article) if stack else (False, (), None)
     if tag not in ("html", "body", "main"):
-        words = re.split(r"[^a-z]+", names.lower())
-        beside |= tag in BESIDE or not BESIDE_NAMES.isdisjoint(words) or bool(attributes and HIDDEN.search(attributes))
+        beside |= tag in BESIDE or bool(attributes and HIDDEN.search(attributes))
         beside |= tag == "header" and not within
-    return tag, f"{tag}.{names}" if names else tag, beside
+        if tag != "article" and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())):
+            parts = (*parts, at)
+    return Element(tag, f"{tag}.{names}" if names else tag, beside, parts, at if tag == "article" else article)
 
 
 def main_text(html: str | None) -> str:

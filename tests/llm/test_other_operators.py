@@ -52,6 +52,24 @@ def test_main_text_leaves_out_everything_beside_the_article():
     assert [main_text.main_text(x) for x in (None, "", "<p", "<!--", "<nav>a</nav>")] == [""] * 5
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="with-sidebar"><article>{}</article><div class="sidebar"><p>Other news</p></div></div>',
+        '<article class="post category-social">{}</article><article><p>Next</p></article>',
+        '<article><div class="has-comments">{}</div></article>',
+        '<div class="page no-sidebar"><div>{}</div></div><div class="menu">Menu</div>',
+        '<svg width="1" href="a/b>"/><article>{}</article><svg><text>Icon</text></svg>',
+        '<article>{}</article><div id="comments"><article class="comment"><p>So true, yes.</p></article>'
+        + '<article class="comment"><p>No, not at all, I say.</p></article>' * 9 + "</div>",
+    ],
+)
+def test_names_of_layouts_and_topics_do_not_hide_the_article(page):
+    text = "<h1>Head</h1><p>First, a sentence. And one more.</p><p>Second, the end of it.</p>"
+    found = main_text.main_text(f"<html><body>{page.format(text)}</body></html>")
+    assert found == "Head\nFirst, a sentence. And one more.\nSecond, the end of it."
+
+
 def test_mixing_keeps_every_document_within_the_repetition_limit(spark):
     # Made up: one source with most of the words, a small one, and one without a name.
     rows = [(i, "big" if i % 10 else ("small" if i % 20 else None), "a few words here") for i in range(4000)]
