@@ -23,8 +23,6 @@ from orchard.session import run_folder
 #: Words and word beginnings (of so many bytes) are counted in this many buckets.
 BUCKET_BITS = 22
 BEGINNINGS = (4, 5, 6, 7, 8, 10)
-#: Standard deviations by which a bucket's toxic rows must differ from chance.
-LEAST_TOLD = 4.5
 
 #: Groups of people by kind; a counterfactual swaps a term for the next of its kind.
 IDENTITY_TERMS = (
@@ -149,7 +147,7 @@ def fit_toxicity(
     told = (F.col("toxic") - expected) / F.sqrt(expected * (1 - F.col("n") / (rows + 1)) + 0.5)
     ranked = (
         sample.mapInArrow(count, "bucket long, n long, toxic long").groupBy("bucket")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.abs(told) >= LEAST_TOLD)
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .orderBy(F.desc(F.abs(told)), "bucket").limit(max_buckets)
     )
     buckets = np.sort(np.array([r.bucket for r in ranked.select("bucket").collect()], np.int64))

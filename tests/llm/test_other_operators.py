@@ -33,6 +33,15 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.score_toxicity(table, empty).where("score < 0.5").count() == 200
 
 
+def test_a_word_of_three_toxic_texts_counts(spark):
+    # Made up: invented insults, one of which only three texts hold.
+    words = ["grumblefoot"] * 60 + ["snarkwhistle"] * 3 + [f"{i}friend" for i in range(300)]
+    rows = [(i, f"some words number{i} {word} here", int("friend" not in word)) for i, word in enumerate(words)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.fit_toxicity(table, table).scores(pa.array(["other words with snarkwhistle here", "other words with 999friend here"]))
+    assert scores[0] >= 0.5 > scores[1]
+
+
 def test_peeling_recovers_the_paragraphs_that_differ():
     one = "\n".join(f"line {i}" for i in range(100))
     texts = [(one, one), (one, one.replace("line 7", "other")), (one, ""), ("", ""), ("a\na", "a"), (one, "\n".join(f"new {i}" for i in range(500)))]
