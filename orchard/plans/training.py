@@ -60,7 +60,8 @@ class ModelRegistry:
     """Model versions kept as an append-only Parquet table under a folder.
 
     Each row is one version: ``(model_name, version, run_id, experiment, accuracy,
-    model_path)``. The champion of a model is its highest version.
+    model_path, log_state)``. The champion of a model is its highest version. ``log_state``
+    tells which rows the feature log held when it was trained, or is null.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -68,14 +69,16 @@ class ModelRegistry:
         self.path = path
 
     def versions(self) -> DataFrame:
-        schema = "model_name string, version int, run_id string, experiment string, accuracy double, model_path string"
+        schema = "model_name string, version int, run_id string, experiment string, accuracy double, model_path string, log_state string"
         found = read_if_exists(self.spark, self.path, schema)
         return self.spark.createDataFrame([], schema) if found is None else found
 
-    def register(self, model_name: str, run_id: str, experiment: str, accuracy: float, model_path: str) -> int:
+    def register(
+        self, model_name: str, run_id: str, experiment: str, accuracy: float, model_path: str, log_state: str | None = None
+    ) -> int:
         latest = self.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
         version = (latest or 0) + 1
-        row = [(model_name, version, run_id, experiment, float(accuracy), model_path)]
+        row = [(model_name, version, run_id, experiment, float(accuracy), model_path, log_state)]
         self.spark.createDataFrame(row, self.versions().schema).write.mode("append").parquet(self.path)
         return version
 
@@ -112,11 +115,12 @@ def run_training(
     threshold: float = THRESHOLD,
     features: Sequence[str] = LOG_V1_FEATURES,
     hourly: bool = False,
+    log_state: str | None = None,
 ) -> TrainingRun:
     """Train, evaluate, log and (when accurate enough) register one run.
 
     ``hourly`` says that the log was written by ``append_feature_log``, so that the cutoff
-    may skip whole hour partitions.
+    may skip whole hour partitions. ``log_state`` is noted with a registered version.
     """
     started_at = datetime.now(UTC)
     snapshot_path = export_snapshot(versions.snapshot_as_of(log, cutoff, hourly=hourly), f"{work}/snapshots", run_id)
@@ -152,7 +156,7 @@ def run_training(
     version = None
     passed = registry.promotion_gate(spark.createDataFrame([(run_id, float(acc))], "run_id string, accuracy double"), threshold)
     if passed.count():
-        version = ModelRegistry(spark, f"{work}/registry").register(model_name, run_id, experiment, acc, model_path)
+        version = ModelRegistry(spark, f"{work}/registry").register(model_name, run_id, experiment, acc, model_path, log_state)
     return TrainingRun(run_id, snapshot_path, model_path, metrics_path, float(acc), version)
 
 
@@ -163,16 +167,24 @@ def training_folder(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/orchard/training/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
+def state_of(log: DataFrame) -> str:
+    """Number of rows and sum of their hashes: another text whenever rows come, go or change."""
+    rows, hashes = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(log.columns)).cast("decimal(38,0)"))).first()
+    return f"{rows}:{hashes}"
+
+
 def train_model(spark: SparkSession, root: str, cutoff: str = TRAINING_CUTOFF) -> TrainingRun:
     """A new training run on a folder of tables, registered in that folder's registry."""
     log = read_table(spark, root, "feature_log")
-    return run_training(spark, log, cutoff, uuid.uuid4().hex, training_folder(spark, root))
+    return run_training(spark, log, cutoff, uuid.uuid4().hex, training_folder(spark, root), log_state=state_of(log))
 
 
 def champion_registry(spark: SparkSession, root: str) -> str:
-    """The registry of a folder of tables, after a first training run if it has no champion yet."""
+    """The registry of a folder of tables, after a training run if its champion was not trained on the log as it is."""
     path = f"{training_folder(spark, root)}/registry"
-    if ModelRegistry(spark, path).versions().where(F.col("model_name") == MODEL_NAME).isEmpty():
+    versions_of_model = ModelRegistry(spark, path).versions().where(F.col("model_name") == MODEL_NAME)
+    champion = versions_of_model.orderBy(F.desc("version")).select("log_state").first()
+    if champion is None or champion.log_state != state_of(read_table(spark, root, "feature_log")):
         train_model(spark, root)
     return path
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import math
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from orchard.operators import forest, split as splitting, versions
 from orchard.operators.split import stratified_split
+from orchard.plans import scoring, training
 from orchard.plans.training import fit_on_train, labelled, split_snapshot
 from orchard.schema import LOG_V1_FEATURES
 from orchard.sources.tables import read_table
@@ -155,3 +157,30 @@ def test_quotas_are_exact_and_proportional():
             assert math.floor(exact) <= quotas[c] <= math.floor(exact) + 1 and quotas[c] <= k
 
     check()
+
+
+def test_batch_score_needs_no_champion(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(training, "run_training", partial(training.run_training, threshold=1.0))
+    root = f"{data_dir}/sf0.001/"
+    live = versions.latest_snapshot(read_table(spark, root, "feature_log")).count()
+    assert scoring.batch_score(spark, root).count() == live > 0
+
+
+def test_a_changed_log_leads_to_a_new_champion(spark, scratch_dir, monkeypatch):
+    runs = []
+
+    def train(spark, root):
+        runs.append(f"r{len(runs)}")
+        state = training.state_of(read_table(spark, root, "feature_log"))
+        registry = training.ModelRegistry(spark, f"{training.training_folder(spark, root)}/registry")
+        registry.register(training.MODEL_NAME, runs[-1], "e", 0.9, f"/models/{runs[-1]}", state)
+
+    monkeypatch.setattr(training, "train_model", train)
+    log = f"{scratch_dir}/feature_log.parquet"
+    spark.range(3).write.parquet(log)
+    for _ in range(2):
+        training.champion_registry(spark, scratch_dir)
+        assert runs == ["r0"]
+    spark.range(2).write.mode("append").parquet(log)
+    training.champion_registry(spark, scratch_dir)
+    assert runs == ["r0", "r1"]
