@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm import (
+    fill_in_middle,
     main_text,
     packing,
     repeated_passages,
     shingle_join,
     source_mixing,
+    target_resampling,
     token_files,
     toxicity,
     vector_search,
@@ -89,3 +91,18 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps when every 13 words that a document with a smaller id has are removed."""
     kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth drawn by it."""
+    return target_resampling.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
