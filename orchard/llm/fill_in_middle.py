@@ -44,7 +44,7 @@ def fill_in_middle(documents: DataFrame, seed: int = 1, percent: int = 90, suffi
 
     def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=1_000_000):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 draws = zip(*(part.column(c).to_pylist() for c in ("cut", "other_cut", "form_draw", "order_draw")), strict=True)
                 rows = [_rearranged(text, *drawn, percent, suffix_first_percent) for text, drawn in zip(texts, draws, strict=True)]

@@ -12,6 +12,7 @@ from orchard.llm import (
     main_text,
     packing,
     repeated_passages,
+    repeated_strings,
     shingle_join,
     source_mixing,
     target_resampling,
@@ -106,3 +107,9 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the rank of the tenth drawn by it."""
     return target_resampling.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when every 400 bytes that occur again anywhere are removed."""
+    kept = repeated_strings.remove_repeated_strings(read_table(spark, folder, "documents"), window=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -44,14 +44,14 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-_POWERS, _INVERSES = _powers(_BASE, PIECE_BYTES), _powers(pow(_BASE, -1, 2**64), PIECE_BYTES)
+POWERS, INVERSES = _powers(_BASE, PIECE_BYTES), _powers(pow(_BASE, -1, 2**64), PIECE_BYTES)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text begins (one entry more); null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     begins = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     if data is None or begins[-1] == begins[0]:
@@ -136,7 +136,7 @@ def _hash_piece(data, breaks, gap, weights, prefixes, at):
     fresh[breaks] = True
     fresh[-1] = True
     end = np.flatnonzero(inside & fresh[1:]) + 1
-    powers, inverses = _POWERS, _INVERSES
+    powers, inverses = POWERS, INVERSES
     if len(data) > len(powers):
         powers, inverses = _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2**64), len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
