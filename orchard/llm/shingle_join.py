@@ -22,6 +22,8 @@ from orchard.llm.shared_keys import connected_components, key_filter
 from orchard.llm.text_hashing import FOLDED_WEIGHTS, gram_hashes, hash_words, mix, signed, slices
 from orchard.session import run_folder
 
+#: Bytes of text whose shingles and part keys are held at once.
+SLICE_BYTES = 2_000_000
 #: N-grams and sets in one block of a family; a pair of blocks is compared at once.
 BLOCK_GRAMS, BLOCK_SETS = 1_000_000, 1_000
 PRODUCT_COLUMNS = 2048
@@ -158,21 +160,21 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     def part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 text, hashes = join.shingles(part.column("text"))
                 sums = _set_keys(text, hashes, len(part))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(sums)), _lists(*join.part_keys(text, hashes, len(part))[:2], len(part))], ["set", "parts"]
-                )
+                at, keys, _ = join.part_keys(text, hashes, len(part))
+                yield pa.RecordBatch.from_arrays([pa.array(signed(sums[at])), pa.array(signed(keys))], ["set", "part"])
 
     known = documents.where("doc_id is not null")
-    parts = known.mapInArrow(part_keys, "set long, parts array<long>").select("set", F.explode("parts").alias("part"))
+    # Nearly all parts differ, so merging them before they are dealt out would only take memory.
+    parts = known.mapInArrow(part_keys, "set long, part long").repartition("part")
     shared = parts.groupBy("part").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
     met = key_filter(shared.select("part"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 text, hashes = join.shingles(part.column("text"))
                 at, keys, least = join.part_keys(text, hashes, len(part))
                 passed = met.passes(keys)
@@ -205,7 +207,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = batch.filter(pa.array(wanted.passes(batch.column("key").to_numpy(zero_copy_only=False).view(np.uint64))))
-            for part in slices(chosen):
+            for part in slices(chosen, limit=SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), _lists(*join.shingles(part.column("text")), len(part))], ["doc_id", "grams"]
                 )
