@@ -2,8 +2,8 @@
 
 Each partition packs its own documents online. A document's rest, after its full
 sequences, goes to the fill level that keeps the sum of squared counts of partly filled
-sequences smallest; a level array holds those counts. What is still partly filled at the
-end is poured together, so a partition pads one sequence at most.
+sequences smallest; a level array holds those counts. What is partly filled at the end, or
+once ``OPEN_IDS`` ids are held, is poured together, so only one sequence is padded each time.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame
 from orchard.llm.text_hashing import slices
 from orchard.llm.token_ids import append_end, binary_runs, word_encoder
 
+#: Bytes of text whose ids are held at once.
+SLICE_BYTES = 2_000_000
+#: Ids in open sequences beyond which they are poured together.
+OPEN_IDS = 4_000_000
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -59,6 +64,10 @@ class LevelPacker:
         self.counts[level + size] += 1
         return None
 
+    def open_ids(self) -> int:
+        """Ids in open sequences."""
+        return int(self.counts @ np.arange(self.length + 1))
+
     def pour(self) -> Iterator[list[Piece]]:
         """Empty all open sequences into full ones, cutting pieces; the last may stay short."""
         sequence: list[Piece] = []
@@ -93,7 +102,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, lengt
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, next_id = LevelPacker(length), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 flat, counts = append_end(*word_encoder(tokenizer_path).encode(part.column("text")), end_id)
                 full: list[list[Piece]] = []
                 begin = 0
@@ -104,6 +113,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, lengt
                     if rest < total and (done := packer.place(Piece(doc_id, total, rest, ids[rest:].copy()))):
                         full.append(done)
                     begin += total
+                if packer.open_ids() > OPEN_IDS:
+                    full += packer.pour()
                 yield _table(full, next_id)
                 next_id += len(full)
         yield _table(list(packer.pour()), next_id)

@@ -33,6 +33,8 @@ from orchard.llm.token_ids import ragged_take
 from orchard.session import run_folder
 
 ANCHOR_WORDS = 4
+#: Bytes of text whose windows are held at once.
+SLICE_BYTES = 4_000_000
 #: Segments that one automaton is built over.
 SHARD_SEGMENTS = 2_000
 #: One in 16 segments sets one of 64 bits of its anchor. With so many bits set, the anchor
@@ -197,7 +199,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 words = [t.encode().split() if t else [] for t in part.column("text").to_pylist()]
                 removed, kept = [], []
                 for own, starts in zip(words, part.column("starts"), strict=True):
@@ -223,7 +225,7 @@ def _shared_anchors(known: DataFrame, window: int) -> tuple[KeyFilter, KeyFilter
     def owners(crowded: KeyFilter | None) -> DataFrame:
         def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, limit=SLICE_BYTES):
                     found, alone = find_segments(part.column("text"), window, crowded)
                     if crowded is not None:
                         found = found.where(alone)
@@ -262,7 +264,7 @@ def _shared_segments(met: KeyFilter, crowded: KeyFilter | None, window: int, wit
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 found, _ = find_segments(part.column("text"), window, crowded)
                 found = found.where(met.passes(found.anchor))
                 if with_text:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 SLICE_BYTES = 8_000_000
 
 _BASE = 0x9E3779B97F4A7C15

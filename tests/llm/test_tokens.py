@@ -73,6 +73,18 @@ def test_every_id_is_packed_once(odd_documents, tokenizer_path, length):
     assert sum(fill < length for fill in fills.values()) <= 1
 
 
+def test_documents_that_never_fit_together_are_poured_in_time(spark, tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "OPEN_IDS", 50_000)
+    monkeypatch.setattr(packing, "SLICE_BYTES", 50_000)
+    table = spark.createDataFrame([(i, "word " * 1099) for i in range(500)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(table, tokenizer_path, end_id=1).toPandas()
+    assert (pieces.groupby("doc_id").length.sum() == 1100).all()
+    fills = pieces.groupby("sequence_id").length.sum()
+    # Without pouring, each document would take a sequence of its own.
+    assert len(fills) * 2048 < 1.05 * 500 * 1100
+    assert (fills < 2048).sum() <= 500 * 1100 / 50_000
+
+
 def test_pieces_go_to_the_level_with_the_least_sum_of_squares():
     packer = packing.LevelPacker(10)
     rng = np.random.default_rng(1)
