@@ -124,6 +124,40 @@ def enrich_from_log(log: DataFrame, requests: DataFrame, key: str = KEY, broadca
     return enrich_requests(snapshot, requests, key)
 
 
+def features_at(
+    log: DataFrame, requests: DataFrame, at: str = "requested_at", key: str = KEY, block_ms: int = 86_400_000, broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """Each request's columns (but the key) and the version of its key that was live at the time in ``at``.
+
+    Only versions written by then take part, tombstones included; null ids, null times and
+    keys unknown or hidden at the time give no row, repeated requests repeated rows.
+
+    Of the versions that one write holds of a key only the first-ranked can ever answer, so
+    the writes and the requests of a key merge into one timeline of bare instants. Timelines
+    are cut into blocks of ``block_ms``: a key with a large share of the rows is spread over
+    its blocks, and only the last write of each block is carried over to the next ones.
+    """
+    asked = requests.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withColumn("_at", F.unix_millis(at))
+    log = restrict_to_requested(log.where(F.col(WRITE_TIME).isNotNull()), requests, key, broadcast_ids)
+    writes = log.select(key, F.col(WRITE_TIME).alias("_time"), F.col(WRITE_TIME).alias("_write")).distinct()
+    instants = asked.select(key, F.col("_at").alias("_time"), F.lit(None).cast("long").alias("_write")).distinct()
+    timeline = writes.union(instants).withColumn("_block", F.floor(F.col("_time") / block_ms))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(key, "_block").orderBy("_time", F.col("_write").asc_nulls_last()).rowsBetween(*so_far)
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = timeline.groupBy(key, "_block").agg(F.max("_write").alias("_last")).select(key, "_block", F.max("_last").over(earlier).alias("_carried"))
+    answers = (
+        timeline.withColumn("_seen", F.max("_write").over(in_block)).where(F.col("_write").isNull()).join(carried, [key, "_block"])
+        .select(key, F.col("_time").alias("_at"), F.coalesce("_seen", "_carried").alias("_as_of"))
+    )
+    first = Window.partitionBy(key, WRITE_TIME).orderBy(*version_order(log.columns))
+    versions = log.withColumn("_rn", F.row_number().over(first)).where((F.col("_rn") == 1) & (F.col(DELETED) == F.lit(False)))
+    answered = asked.join(answers, [key, "_at"]).select(F.col(key).alias("_key"), "_as_of", *[F.col(c).alias(f"_r{i}") for i, c in enumerate(requests.columns) if c != key])
+    return answered.join(versions, (F.col("_key") == F.col(key)) & (F.col("_as_of") == F.col(WRITE_TIME))).select(
+        *[F.col(f"_r{i}").alias(c) for i, c in enumerate(requests.columns) if c != key], *log.columns
+    )
+
+
 def key_states(log: DataFrame, key: str = KEY) -> DataFrame:
     """``(key, live)`` for every key in the log, from its first-ranked version."""
     latest = latest_versions(log, key)

@@ -100,6 +100,22 @@ def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
     return versions.enrich_from_log(_log(spark, root), read_table(spark, root, "score_requests"))
 
 
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH asked AS (SELECT row_number() OVER () AS request, * FROM score_requests WHERE customer_id IS NOT NULL),
+known AS (
+  SELECT request, request_file, requested_at, l.*, row_number() OVER (PARTITION BY request ORDER BY {version_order_sql("l.")}) AS rn
+  FROM asked JOIN feature_log l ON l.customer_id = asked.customer_id AND l.write_time * 1000 <= epoch_us(requested_at)
+)
+SELECT request_file, requested_at, {LOG_COLUMNS_SQL} FROM known WHERE rn = 1 AND is_deleted = false
+"""
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every request with the features that the log held at the moment of the request."""
+    requests = read_table(spark, root, "score_requests").select("request_file", "requested_at", KEY)
+    return versions.features_at(_log(spark, root), requests)
+
+
 UNSCORABLE_REQUESTS_SQL = f"""
 WITH states AS (
   SELECT customer_id, coalesce(is_deleted = false, false) AS live FROM ({ranked_log_sql()}) ranked WHERE rn = 1

@@ -4,7 +4,12 @@ The log is an append-only Parquet folder. Every append has a folder of its own,
 its id, partitioned by the UTC ``year``, ``month``, ``day`` and ``hour`` of each version's
 event time. Batch and streaming jobs share the log: an append appears when its job commits,
 and one that is run again under the same id replaces itself.
-It is always read under the group's declared schema: without it Parquet partition
+Appends leave small files. A compaction merges them hour by hour into a folder of its own and
+then commits one record that names the folders it replaces, so readers see either the old files
+or the new ones. A compaction that is stopped before has no effect. Replaced folders stay on
+disk until whoever runs the log removes them.
+
+The log is always read under the group's declared schema: without it Parquet partition
 discovery would turn ``month='03'`` into the integer 3 and drop columns missing from
 older files.
 """
@@ -17,8 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from orchard.functions.time import utc_partition_values
 from orchard.schema import EVENT_TIME, PARTITIONS, FeatureGroup
+from orchard.sources.commits import commit_record, read_records
 
 APPEND_ID = "append_id"
+FOLDER = "append_folder"
+#: Records of finished compactions, in a folder that Spark's readers skip, and how their appends are named.
+COMPACTIONS, COMPACTED = "_compactions", "compacted-"
 
 
 def append_once(df: DataFrame, path: str, append_id: str | None = None, partitions: tuple[str, ...] = ()) -> None:
@@ -42,9 +51,40 @@ def append_feature_log(df: DataFrame, path: str, append_id: str | None = None) -
     append_once(df.withColumns(hours).hint("rebalance", *PARTITIONS), path, append_id, tuple(PARTITIONS))
 
 
+def _visible(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, int]:
+    """The log's rows with the folder that each lies in, and the number of compactions so far."""
+    records = read_records(spark, f"{path}/{COMPACTIONS}")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(APPEND_ID, T.StringType())])).parquet(path)
+    folder = F.concat_ws("/", APPEND_ID, *PARTITIONS)
+    unfinished = F.col(APPEND_ID).startswith(COMPACTED) & ~F.col(APPEND_ID).isin([r["added"] for r in records])
+    replaced = folder.isin([old for r in records for old in r["replaced"]])
+    return rows.where(~unfinished & ~replaced).withColumn(FOLDER, folder), len(records)
+
+
 def read_feature_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every version in the log, typed and ordered as declared."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    """Every version in the log, typed and ordered as declared. Replaced folders are not even listed for reading."""
+    return _visible(spark, path, schema)[0].select(*[f.name for f in schema.fields])
+
+
+def compact_feature_log(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Merge the files of every hour written since the last compaction; the number of folders replaced.
+
+    Rows that are equal in every column stay once. Hours that are compact already are not
+    read. Appends may go on meanwhile; of two compactions at once, the second fails and
+    changes nothing.
+    """
+    rows, done = _visible(spark, path, schema)
+    fresh = ~F.col(APPEND_ID).startswith(COMPACTED)
+    hours = rows.groupBy(*PARTITIONS).agg(F.collect_set(FOLDER).alias("folders"), F.max(fresh).alias("fresh")).where("fresh")
+    replaced = [folder for row in hours.select("folders").collect() for folder in row.folders]
+    if not replaced:
+        return 0
+    added = f"{COMPACTED}{uuid.uuid4().hex}"
+    merged = rows.where(F.col(FOLDER).isin(replaced)).select(*[f.name for f in schema.fields]).distinct()
+    append_once(merged.hint("rebalance", *PARTITIONS), path, added, tuple(PARTITIONS))
+    if not commit_record(spark, f"{path}/{COMPACTIONS}", f"{done:08d}", {"added": added, "replaced": replaced}):
+        raise RuntimeError(f"another compaction of {path} ended first; this one changed nothing")
+    return len(replaced)
 
 
 def read_group_log(spark: SparkSession, path: str, group: FeatureGroup) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from orchard.operators import versions
@@ -174,3 +177,39 @@ def test_small_request_lists_filter_the_log_before_ranking(spark, sf):
     wide = versions.enrich_from_log(log, requests, broadcast_ids=10)
     assert "LeftSemi" not in wide._jdf.queryExecution().executedPlan().toString()
     assert enriched.exceptAll(wide).count() == 0 and wide.exceptAll(enriched).count() == 0
+
+
+def test_requests_get_what_was_live_at_their_time(spark):
+    """Made-up writes and requests at few instants, so that ties, tombstones and repeats abound."""
+    rng = random.Random(5)
+    rows = [
+        (rng.choice(["hot", "hot", "a", "b", "c"]), i, f"2024-01-0{rng.randint(1, 3)}", rng.choice([None, *range(0, 60, 3)]), rng.choice([True, False, False, None]))
+        for i in range(400)
+    ]
+    asked = [(rng.choice(["hot", "hot", "a", "b", "A", "new", None]), f"f{i % 7}", rng.choice([None, *range(70)])) for i in range(300)]
+    requests = spark.createDataFrame(asked, "customer_id string, seq string, at long").withColumn("at", F.timestamp_millis("at"))
+    expected = Counter()
+    for key, name, at in asked:
+        known = [r for r in rows if r[0] == key and None not in (r[3], at) and r[3] <= at]
+        first = max(known, key=lambda r: (r[3], r[2], r[1]), default=None)
+        if first and first[4] is False:
+            expected[(name, at, *first)] += 1
+    for bound in (0, 1000):
+        found = versions.features_at(_log(spark, rows), requests, "at", block_ms=7, broadcast_ids=bound)
+        assert found.columns == ["seq", "at", "customer_id", "seq", "created_time", "write_time", "is_deleted"]
+        found = found.toDF("name", "at", *[f.split()[0] for f in SCHEMA.split(", ")]).withColumn("at", F.unix_millis("at"))
+        assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_a_key_with_most_requests_spans_several_tasks(spark):
+    log = spark.range(2000).select(
+        F.lit("N/A").alias("customer_id"), F.col("id").cast("int").alias("seq"), F.lit("2024").alias("created_time"),
+        (F.col("id") * 86_400_000).alias("write_time"), F.lit(False).alias("is_deleted"),
+    )
+    requests = spark.range(2000).select(F.lit("N/A").alias("customer_id"), F.timestamp_millis(F.col("id") * 86_400_000 + 5).alias("at"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = versions.features_at(log, requests, "at", broadcast_ids=0).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in found) == 2000 and len(found) > 1
