@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orchard.functions.parse import decimal_number
 from orchard.operators import evaluate, registry
+from orchard.plans.training import logged_metrics, training_folder
 from orchard.session import run_folder
-from orchard.sources.feature_log import write_run_partitions
+from orchard.sources.feature_log import append_once, write_run_partitions
 from orchard.sources.tables import read_table
 
 THRESHOLD = 0.75
+#: Ids under which rows derived from whole tables are appended, so that they are there once.
+HOLDOUT_APPEND, LOGGED_APPEND = "holdout-scores", "logged-runs"
 
 
 def _holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -99,12 +102,11 @@ UNION ALL SELECT run_id, name || '_f1-score', f1_score FROM per_class
 
 
 def metrics_table(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's held-out evaluation as named metric rows, appended to a run-metrics
-    table and read back."""
-    metrics = evaluate.metrics_table(_holdout(spark, root))
-    path = run_folder(spark, "run_metrics")
-    evaluate.append_run_metrics(metrics, path)
-    return spark.read.parquet(path)
+    """Each run's held-out evaluation as named metric rows, appended to the metrics table
+    that training writes to and read back. A repeated call replaces its own rows."""
+    path = f"{training_folder(spark, root)}/run_metrics"
+    append_once(evaluate.metrics_table(_holdout(spark, root)), path, HOLDOUT_APPEND)
+    return logged_metrics(spark, path, HOLDOUT_APPEND)
 
 
 _RUN_ACCURACY = """
@@ -132,12 +134,13 @@ SELECT model_name, version, run_id, experiment, accuracy, version = n AS is_cham
 
 
 def model_registration_job(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Register passing runs as model versions, keep the version table, champion newest."""
+    """Register passing runs as model versions, champion newest. The version table is kept
+    beside the trained models; a repeated call replaces it."""
     acc = registry.run_accuracy(_run_metrics(spark, root))
     table = registry.champion_versions(registry.promotion_gate(acc, threshold))
-    path = run_folder(spark, "model_versions")
-    table.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    path = f"{training_folder(spark, root)}/model_versions"
+    append_once(table, path, LOGGED_APPEND)
+    return spark.read.parquet(path).select(*table.columns)
 
 
 CHAMPION_HISTORY_SQL = f"""

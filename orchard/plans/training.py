@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -33,8 +34,9 @@ from orchard.operators import evaluate, forest, registry, versions
 from orchard.operators.split import stratified_split
 from orchard.schema import KEY, LABEL, LOG_V1_FEATURES, FeatureGroup
 from orchard.session import build_session, checkpoint_root, run_folder
-from orchard.sources.feature_log import export_snapshot, read_group_log
-from orchard.sources.tables import read_if_exists, read_table
+from orchard.sources.commits import commit_record, read_records
+from orchard.sources.feature_log import APPEND_ID, append_once, export_snapshot, read_group_log
+from orchard.sources.tables import read_table
 
 TRAINING_CUTOFF = "2024-09-30T23:59:59.999Z"
 CLASSES = ("0", "1")
@@ -56,52 +58,67 @@ def fit_on_train(split: DataFrame, features=LOG_V1_FEATURES) -> forest.ForestMod
     return forest.train_forest(split.where(F.col("split") == "train"), list(features), LABEL)
 
 
+VERSION_COLUMNS = "model_name string, version int, run_id string, experiment string, accuracy double, model_path string, log_state string"
+
+
 class ModelRegistry:
-    """Model versions kept as an append-only Parquet table under a folder.
+    """Model versions, a small record each, under one folder.
 
-    Each row is one version: ``(model_name, version, run_id, experiment, accuracy,
-    model_path, log_state)``. The champion of a model is its highest version. ``log_state``
-    tells which rows the feature log held when it was trained, or is null.
+    A run gets the next version by writing the record that bears its number, which only one
+    run can do, so runs that register at once get different versions. The champion of a
+    model is its highest version. ``log_state`` tells which files the feature log had when
+    the version was trained, or is null.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self) -> DataFrame:
-        schema = "model_name string, version int, run_id string, experiment string, accuracy double, model_path string, log_state string"
-        found = read_if_exists(self.spark, self.path, schema)
-        return self.spark.createDataFrame([], schema) if found is None else found
+    def _records(self, model_name: str) -> list[dict]:
+        return read_records(self.spark, f"{self.path}/{quote(model_name, safe='')}")
+
+    def versions(self, model_name: str) -> DataFrame:
+        columns = [c.split()[0] for c in VERSION_COLUMNS.split(", ")]
+        return self.spark.createDataFrame([tuple(r[c] for c in columns) for r in self._records(model_name)], VERSION_COLUMNS)
 
     def register(
         self, model_name: str, run_id: str, experiment: str, accuracy: float, model_path: str, log_state: str | None = None
     ) -> int:
-        latest = self.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
-        version = (latest or 0) + 1
-        row = [(model_name, version, run_id, experiment, float(accuracy), model_path, log_state)]
-        self.spark.createDataFrame(row, self.versions().schema).write.mode("append").parquet(self.path)
-        return version
+        """The run's version, which is a new one unless the run has one already."""
+        while True:
+            known = self._records(model_name)
+            for record in known:
+                if record["run_id"] == run_id:
+                    return record["version"]
+            version = max((r["version"] for r in known), default=0) + 1
+            record = {
+                "model_name": model_name, "version": version, "run_id": run_id, "experiment": experiment,
+                "accuracy": float(accuracy), "model_path": model_path, "log_state": log_state,
+            }
+            if commit_record(self.spark, f"{self.path}/{quote(model_name, safe='')}", f"{version:09d}", record):
+                return version
 
     def resolve(self, model_name: str, version: int | None = None) -> str:
         """The model path of a given version, else of the champion; raises if neither exists."""
-        rows = self.versions().where(F.col("model_name") == model_name)
-        if version is not None:
-            rows = rows.where(F.col("version") == version)
-        best = rows.orderBy(F.desc("version")).select("model_path").first()
-        if best is None:
+        found = [r for r in self._records(model_name) if version in (None, r["version"])]
+        if not found:
             wanted = f"version {version}" if version is not None else "a champion"
             raise LookupError(f"model {model_name!r} has no {wanted}")
-        return best[0]
+        return max(found, key=lambda r: r["version"])["model_path"]
 
 
 @dataclass
 class TrainingRun:
+    """``accuracy`` and ``model_path`` are None where a class had too few rows to train on."""
+
     run_id: str
     snapshot_path: str
-    model_path: str
+    model_path: str | None
     metrics_path: str
-    accuracy: float
+    accuracy: float | None
     version: int | None
+    train_rows: int
+    test_rows: int
 
 
 def run_training(
@@ -123,8 +140,13 @@ def run_training(
     may skip whole hour partitions. ``log_state`` is noted with a registered version.
     """
     started_at = datetime.now(UTC)
+    metrics_path = f"{work}/run_metrics"
     snapshot_path = export_snapshot(versions.snapshot_as_of(log, cutoff, hourly=hourly), f"{work}/snapshots", run_id)
     snapshot = spark.read.parquet(snapshot_path)
+    classes = [r["count"] for r in labelled(snapshot).groupBy(LABEL).count().collect()]
+    test_rows = -(-sum(classes) // 5)
+    if len(classes) < 2 or min(classes) < 2:
+        return TrainingRun(run_id, snapshot_path, None, metrics_path, None, None, sum(classes) - test_rows, test_rows)
     split = split_snapshot(snapshot).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_on_train(split, features)
@@ -143,21 +165,23 @@ def run_training(
                 "logged_at": F.current_timestamp(),
             }
         )
-        metrics_path = f"{work}/run_metrics"
-        evaluate.append_run_metrics(metrics, metrics_path)
+        append_once(metrics, metrics_path, run_id)
     finally:
         split.unpersist()
-    acc = (
-        spark.read.parquet(metrics_path)
-        .where((F.col("run_id") == run_id) & (F.col("metric") == "accuracy"))
-        .select("value")
-        .first()[0]
-    )
+    acc = float(logged_metrics(spark, metrics_path, run_id).where("metric = 'accuracy'").select("value").first()[0])
     version = None
-    passed = registry.promotion_gate(spark.createDataFrame([(run_id, float(acc))], "run_id string, accuracy double"), threshold)
+    passed = registry.promotion_gate(spark.createDataFrame([(run_id, acc)], "run_id string, accuracy double"), threshold)
     if passed.count():
         version = ModelRegistry(spark, f"{work}/registry").register(model_name, run_id, experiment, acc, model_path, log_state)
-    return TrainingRun(run_id, snapshot_path, model_path, metrics_path, float(acc), version)
+    run = {"run_id": run_id, "started_at": started_at.isoformat(), "accuracy": acc, "model_path": model_path, "version": version, "log_state": log_state}
+    commit_record(spark, f"{work}/runs", run_id, run)
+    return TrainingRun(run_id, snapshot_path, model_path, metrics_path, acc, version, sum(classes) - test_rows, test_rows)
+
+
+def logged_metrics(spark: SparkSession, path: str, append_id: str) -> DataFrame:
+    """run_id, metric and value of what was appended to a metrics table under an id."""
+    rows = spark.read.schema(f"run_id string, metric string, value double, {APPEND_ID} string").parquet(path)
+    return rows.where(F.col(APPEND_ID) == append_id).select("run_id", "metric", "value")
 
 
 # --- named queries --------------------------------------------------------------------
@@ -168,9 +192,9 @@ def training_folder(spark: SparkSession, root: str) -> str:
 
 
 def state_of(log: DataFrame) -> str:
-    """Number of rows and sum of their hashes: another text whenever rows come, go or change."""
-    rows, hashes = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(log.columns)).cast("decimal(38,0)"))).first()
-    return f"{rows}:{hashes}"
+    """Another text whenever files of a table come, go or change; no row is read."""
+    files = log.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return ":".join(map(str, files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
 
 
 def train_model(spark: SparkSession, root: str, cutoff: str = TRAINING_CUTOFF) -> TrainingRun:
@@ -179,24 +203,23 @@ def train_model(spark: SparkSession, root: str, cutoff: str = TRAINING_CUTOFF) -
     return run_training(spark, log, cutoff, uuid.uuid4().hex, training_folder(spark, root), log_state=state_of(log))
 
 
+def trained_model(spark: SparkSession, root: str) -> str:
+    """The model of the newest run on the log as it is, promoted or not; trains only where there is no such run."""
+    state = state_of(read_table(spark, root, "feature_log"))
+    runs = [r for r in read_records(spark, f"{training_folder(spark, root)}/runs") if r["log_state"] == state]
+    return max(runs, key=lambda r: r["started_at"])["model_path"] if runs else train_model(spark, root).model_path
+
+
 def champion_registry(spark: SparkSession, root: str) -> str:
-    """The registry of a folder of tables, after a training run if its champion was not trained on the log as it is."""
-    path = f"{training_folder(spark, root)}/registry"
-    versions_of_model = ModelRegistry(spark, path).versions().where(F.col("model_name") == MODEL_NAME)
-    champion = versions_of_model.orderBy(F.desc("version")).select("log_state").first()
-    if champion is None or champion.log_state != state_of(read_table(spark, root, "feature_log")):
-        train_model(spark, root)
-    return path
+    """The registry of a folder of tables, once a run on the log as it is had its chance to win."""
+    trained_model(spark, root)
+    return f"{training_folder(spark, root)}/registry"
 
 
 def training_job(spark: SparkSession, root: str) -> DataFrame:
     """One training run on the as-of snapshot; returns its 13 logged metrics."""
     run = train_model(spark, root)
-    return (
-        spark.read.parquet(run.metrics_path)
-        .where(F.col("run_id") == run.run_id)
-        .select("metric", "value")
-    )
+    return logged_metrics(spark, run.metrics_path, run.run_id).select("metric", "value")
 
 
 def training_snapshot_export(spark: SparkSession, root: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
@@ -271,7 +294,7 @@ def main(argv: list[str] | None = None) -> None:
     group = FeatureGroup.from_defs(spark.read.parquet(args.defs), args.group)
     log = read_group_log(spark, args.log, group)
     run = run_training(spark, log, args.cutoff, args.run_id, args.work, args.model_name, features=group.features, hourly=True)
-    print(f"run {run.run_id}: accuracy {run.accuracy:.6f}; version {run.version}")
+    print(f"run {run.run_id}: accuracy {run.accuracy}; version {run.version}")
 
 
 if __name__ == "__main__":

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from orchard.operators.split import stratified_split
 from orchard.plans import scoring, training
 from orchard.plans.training import fit_on_train, labelled, split_snapshot
 from orchard.schema import LOG_V1_FEATURES
+from orchard.sources.commits import commit_record
 from orchard.sources.tables import read_table
 
 
@@ -166,21 +169,30 @@ def test_batch_score_needs_no_champion(spark, data_dir, monkeypatch):
     assert scoring.batch_score(spark, root).count() == live > 0
 
 
-def test_a_changed_log_leads_to_a_new_champion(spark, scratch_dir, monkeypatch):
+def test_scoring_trains_only_where_the_log_has_no_run(spark, scratch_dir, monkeypatch):
     runs = []
 
-    def train(spark, root):
-        runs.append(f"r{len(runs)}")
-        state = training.state_of(read_table(spark, root, "feature_log"))
-        registry = training.ModelRegistry(spark, f"{training.training_folder(spark, root)}/registry")
-        registry.register(training.MODEL_NAME, runs[-1], "e", 0.9, f"/models/{runs[-1]}", state)
+    def train(spark, log, cutoff, run_id, work, log_state):
+        runs.append(f"/models/{len(runs)}")
+        commit_record(spark, f"{work}/runs", run_id, {"started_at": str(len(runs)), "model_path": runs[-1], "log_state": log_state})
+        return SimpleNamespace(model_path=runs[-1])
 
-    monkeypatch.setattr(training, "train_model", train)
+    monkeypatch.setattr(training, "run_training", train)
     log = f"{scratch_dir}/feature_log.parquet"
     spark.range(3).write.parquet(log)
     for _ in range(2):
-        training.champion_registry(spark, scratch_dir)
-        assert runs == ["r0"]
+        assert training.trained_model(spark, scratch_dir) == "/models/0"
     spark.range(2).write.mode("append").parquet(log)
-    training.champion_registry(spark, scratch_dir)
-    assert runs == ["r0", "r1"]
+    assert training.trained_model(spark, scratch_dir) == "/models/1"
+    assert training.trained_model(spark, scratch_dir) == "/models/1"
+    assert len(runs) == 2
+
+
+def test_runs_that_register_at_once_get_different_versions(spark, scratch_dir):
+    registry = training.ModelRegistry(spark, f"{scratch_dir}/registry")
+    with ThreadPoolExecutor(6) as jobs:
+        given = list(jobs.map(lambda i: registry.register("a/b", f"r{i}", "e", 0.8, f"/models/r{i}"), range(6)))
+    assert sorted(given) == [1, 2, 3, 4, 5, 6]
+    assert registry.register("a/b", "r3", "e", 0.8, "/models/r3") == given[3]
+    assert registry.versions("a/b").count() == 6
+    assert registry.resolve("a/b", given[2]) == "/models/r2"
