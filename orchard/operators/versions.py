@@ -103,10 +103,15 @@ def restrict_to_requested(log: DataFrame, requests: DataFrame, key: str = KEY, b
     Ranking is per key, so dropping other keys' versions before ranking changes nothing.
     The distinct requested ids are counted first (stopping past ``broadcast_ids``); only
     when they fit that bound are they broadcast into a semi join, so just the requested
-    keys' versions are shuffled and ranked. Larger request lists leave the log whole.
+    keys' versions are shuffled and ranked. Larger request lists leave the log whole. As many
+    ids as the session pushes down to Parquet one by one are looked up in the files instead,
+    which skips all row groups whose statistics or Bloom filters rule them out.
     """
     ids = requests.select(key).where(F.col(key).isNotNull()).distinct()
-    if ids.limit(broadcast_ids + 1).count() <= broadcast_ids:
+    found = ids.limit(broadcast_ids + 1).count()
+    if found <= min(broadcast_ids, int(log.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))):
+        return log.where(F.col(key).isin([row[0] for row in ids.collect()]))
+    if found <= broadcast_ids:
         return log.join(F.broadcast(ids), key, "left_semi")
     return log
 

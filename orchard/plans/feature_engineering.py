@@ -44,7 +44,7 @@ from orchard.schema import (
 )
 from orchard.session import build_session, run_folder
 from orchard.sources.csv_files import landed_from_csv
-from orchard.sources.feature_log import append_feature_log, read_group_log
+from orchard.sources.feature_log import append_feature_log, append_once, read_feature_log, read_group_log
 from orchard.sources.tables import read_table
 
 DEFAULT_GROUP = "customer-profile-v1"
@@ -112,14 +112,14 @@ def run_feature_engineering(
     """Encode landed rows, quarantine those without an id and append the rest to the log.
 
     ``write_time`` (ISO text) stamps every version with one later ingestion time, as a
-    backfill does; by default each batch is stamped with its own arrival time. Existing
-    log files are never rewritten.
+    backfill does; by default each batch is stamped with its own arrival time. A run that is
+    repeated under its id replaces its own rows; those of other runs are never rewritten.
     """
     group = FeatureGroup.from_defs(defs, group_name)
     landing = conform_landing(landing)
     millis = iso_to_epoch_millis(write_time) if write_time else None
-    append_feature_log(encode_landing(landing, group, write_millis=millis), log_path)
-    quarantined(landing).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(quarantine_path)
+    append_feature_log(encode_landing(landing, group, write_millis=millis), log_path, run_id)
+    append_once(quarantined(landing).withColumn("run_id", F.lit(run_id)), quarantine_path, run_id)
     return FeatureRun(run_id, log_path, quarantine_path, batch_cutoffs(landing))
 
 
@@ -185,7 +185,7 @@ def append_feature_log_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     log = read_table(spark, root, "feature_log")
     path = f"{run_folder(spark, 'append')}/log"
     append_feature_log(log, path)
-    return spark.read.schema(log.schema).parquet(path).select(*log.columns)
+    return read_feature_log(spark, path, log.schema)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from orchard.functions.time import utc_partition_values
-from orchard.schema import EVENT_TIME, PARTITIONS, FeatureGroup
+from orchard.schema import EVENT_TIME, KEY, PARTITIONS, FeatureGroup
 from orchard.sources.commits import commit_record, read_records
 
 APPEND_ID = "append_id"
@@ -30,15 +30,19 @@ FOLDER = "append_folder"
 COMPACTIONS, COMPACTED = "_compactions", "compacted-"
 
 
-def append_once(df: DataFrame, path: str, append_id: str | None = None, partitions: tuple[str, ...] = ()) -> None:
-    """Append rows under an id; the same rows appended again under that id change nothing."""
-    (
-        df.withColumn(APPEND_ID, F.lit(append_id or uuid.uuid4().hex))
-        .write.partitionBy(APPEND_ID, *partitions)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
+def append_once(df: DataFrame, path: str, append_id: str | None = None, partitions: tuple[str, ...] = (), lookup: str | None = None) -> None:
+    """Append rows under an id; the same rows appended again under that id change nothing.
+
+    Files are sorted by the ``lookup`` column and carry Bloom filters of it, so that a search
+    for a few of its values skips most of what they hold.
+    """
+    rows = df.withColumn(APPEND_ID, F.lit(append_id or uuid.uuid4().hex))
+    if lookup:
+        rows = rows.sortWithinPartitions(APPEND_ID, *partitions, lookup)
+    writer = rows.write.partitionBy(APPEND_ID, *partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if lookup:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+    writer.parquet(path)
 
 
 def append_feature_log(df: DataFrame, path: str, append_id: str | None = None) -> None:
@@ -48,7 +52,7 @@ def append_feature_log(df: DataFrame, path: str, append_id: str | None = None) -
     merge small hours, instead of one task per hour (a normal batch is a single hour).
     """
     hours = utc_partition_values(F.try_to_timestamp(F.col(EVENT_TIME)))
-    append_once(df.withColumns(hours).hint("rebalance", *PARTITIONS), path, append_id, tuple(PARTITIONS))
+    append_once(df.withColumns(hours).hint("rebalance", *PARTITIONS), path, append_id, tuple(PARTITIONS), KEY)
 
 
 def _visible(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, int]:
@@ -81,7 +85,7 @@ def compact_feature_log(spark: SparkSession, path: str, schema: T.StructType) ->
         return 0
     added = f"{COMPACTED}{uuid.uuid4().hex}"
     merged = rows.where(F.col(FOLDER).isin(replaced)).select(*[f.name for f in schema.fields]).distinct()
-    append_once(merged.hint("rebalance", *PARTITIONS), path, added, tuple(PARTITIONS))
+    append_once(merged.hint("rebalance", *PARTITIONS), path, added, tuple(PARTITIONS), KEY)
     if not commit_record(spark, f"{path}/{COMPACTIONS}", f"{done:08d}", {"added": added, "replaced": replaced}):
         raise RuntimeError(f"another compaction of {path} ended first; this one changed nothing")
     return len(replaced)

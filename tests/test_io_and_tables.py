@@ -119,6 +119,25 @@ def test_as_of_cutoff_prunes_hour_partitions(spark, sf, scratch_dir):
     assert snap.exceptAll(want).count() == 0 and want.exceptAll(snap).count() == 0
 
 
+def test_a_few_ids_are_looked_up_in_the_files(spark, scratch_dir):
+    rows = spark.range(200_000).select(
+        F.concat(F.lit("c"), "id").alias("customer_id"), F.col("id").cast("int").alias("v"), F.lit("2024-03-05T10:00:00.000Z").alias("created_time"),
+        F.lit(1).cast("long").alias("write_time"), F.lit(False).alias("is_deleted"), F.lit(2024).alias("year"),
+        F.lit("03").alias("month"), F.lit("05").alias("day"), F.lit("10").alias("hour"),
+    )
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.block.size", "100000")  # many row groups in a small file
+    try:
+        append_feature_log(rows.orderBy(F.rand(1)), scratch_dir)
+    finally:
+        hadoop.unset("parquet.block.size")
+    requests = spark.createDataFrame([("c17",), ("c17",), ("c150000",), ("C17",), ("x",), (None,)], "customer_id string")
+    found = versions.restrict_to_requested(read_feature_log(spark, scratch_dir, rows.schema), requests)
+    assert sorted(r.v for r in found.collect()) == [17, 150_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000 / 4
+
+
 def test_streaming_snapshot_restarts_from_its_checkpoint(spark, sf, scratch_dir):
     log = read_table(spark, sf, "feature_log")
     args = (f"{scratch_dir}/log", log.schema, f"{scratch_dir}/table", f"{scratch_dir}/ck")

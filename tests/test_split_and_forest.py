@@ -111,6 +111,8 @@ def test_scoring_checks_the_signature(trained):
     assert a.exceptAll(forest.batch_score(model, reordered, "customer_id")).count() == 0
     with pytest.raises(ValueError, match="lacks model features"):
         forest.batch_score(model, split.drop("age"), "customer_id")
+    with pytest.raises(ValueError, match="age is string, not int"):
+        forest.batch_score(model, split.withColumn("age", F.col("age").cast("string")), "customer_id")
 
 
 def test_prediction_is_the_label_not_the_index(spark):
