@@ -4,9 +4,10 @@ A page's text is cut into blocks, each with its path of tags from the root. Over
 blocks of a path, text length and punctuation are averaged, smoothed along the page and
 fused into one score; paths above the page's mean score hold its content. The smallest
 element around most of that content is the article, and its blocks are the main text.
-Elements for something else (menus, footers, forms) never take part. Neither do parts whose
-class, id or role names them so (notices, adverts, comments), unless they hold most of the
-text: such words also stand for a layout or a topic, as in "with-sidebar".
+Elements for something else (menus, footers) never take part. Neither do parts whose
+class, id or role names them so (notices, adverts) and forms, unless they hold most of the
+text: such words also stand for a layout or a topic, as in "with-sidebar", and some pages lie in
+a form as a whole. Readers' comments are left out however long they are, if there is anything else.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends.
 ALONE = frozenset("p li dt dd tr option h1 h2 h3 h4 h5 h6".split())
-BESIDE = frozenset("nav footer aside form head menu dialog button".split())
+BESIDE = frozenset("nav footer aside head menu dialog button".split())
 #: Words in class, id or role that mark a part as something other than the article.
 BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent"
@@ -44,6 +45,10 @@ BESIDE_NAMES = frozenset(
     " comment comments disqus respond replies share sharing social related recommended newsletter subscribe signup"
     " login search footer contentinfo widget toolbar pagination pager hidden".split()
 )
+#: How the class or id of the readers' comments, or of one of them, begins.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|commentlist|disqus|respond|replies|reply)(?![a-z])", re.IGNORECASE)
+#: Characters in paragraphs that are enough for an article, and the least length of such a paragraph.
+LEAST_PROSE, PARAGRAPH = 100, 40
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
@@ -71,18 +76,23 @@ class Element(NamedTuple):
     parts: tuple[int, ...]
     #: Where the closest article element begins.
     article: int | None
+    #: In how many parts for readers' comments it lies.
+    comments: int
+
+
+ROOT = Element("", "", False, (), None, 0)
 
 
 def blocks(html: str) -> list[Block]:
     """Blocks of text of a page, in page order, without parts beside the article."""
     stack: list[Element] = []
-    found: list[tuple[Block, tuple[int, ...], int | None]] = []
+    found: list[tuple[Block, Element]] = []
     text: list[str] = []
 
     def flush() -> None:
-        if text and (folded := " ".join(unescape("".join(text)).split())) and not (stack and stack[-1].beside):
-            block = Block(tuple(e.name for e in stack), folded)
-            found.append((block, stack[-1].parts, stack[-1].article) if stack else (block, (), None))
+        around = stack[-1] if stack else ROOT
+        if text and not around.beside and (folded := " ".join(unescape("".join(text)).split())):
+            found.append((Block(tuple(e.name for e in stack), folded), around))
         text.clear()
 
     at = 0
@@ -113,42 +123,53 @@ def blocks(html: str) -> list[Block]:
     if at < len(html):
         text.append(html[at:])
     flush()
+    found = _without_comments(found)
     dropped = _parts_beside(found)
-    return [block for block, parts, _ in found if dropped.isdisjoint(parts)]
+    return [block for block, around in found if dropped.isdisjoint(around.parts)]
+
+
+def _without_comments(found: list[tuple[Block, Element]]) -> list[tuple[Block, Element]]:
+    """The blocks in as few parts for comments as leave enough prose for an article; all if none do."""
+    for most in sorted({around.comments for _, around in found}):
+        rest = [(block, around) for block, around in found if around.comments <= most]
+        if sum(len(block.text) for block, _ in rest if len(block.text) >= PARAGRAPH) >= LEAST_PROSE:
+            return rest
+    return found
 
 
-def _parts_beside(found: list[tuple[Block, tuple[int, ...], int | None]]) -> set[int]:
+def _parts_beside(found: list[tuple[Block, Element]]) -> set[int]:
     """Parts named as something else that hold at most half of the longest article element's text.
 
     Where no such element has ``LEAST_ARTICLE`` of the page's text, the whole page counts instead.
     """
-    if not any(parts for _, parts, _ in found):
+    if not any(around.parts for _, around in found):
         return set()
     articles: dict[int | None, int] = {}
-    for block, _, article in found:
-        articles[article] = articles.get(article, 0) + len(block.text)
+    for block, around in found:
+        articles[around.article] = articles.get(around.article, 0) + len(block.text)
     total = sum(articles.values())
     articles.pop(None, None)
     longest = max(articles, key=articles.__getitem__, default=None)
     if longest is not None and articles[longest] < LEAST_ARTICLE * total:
         longest = None
     held: dict[int, int] = {}
-    for block, parts, article in found:
-        for part in parts:
-            held[part] = held.get(part, 0) + (len(block.text) if longest in (None, article) else 0)
+    for block, around in found:
+        for part in around.parts:
+            held[part] = held.get(part, 0) + (len(block.text) if longest in (None, around.article) else 0)
     return {part for part, length in held.items() if 2 * length <= (total if longest is None else articles[longest])}
 
 
 def _element(tag: str, attributes: str, stack: list[Element], at: int) -> Element:
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
     within = any(e.tag in ARTICLES for e in stack)
-    beside, parts, article = (stack[-1].beside, stack[-1].parts, stack[-1].article) if stack else (False, (), None)
+    _, _, beside, parts, article, comments = stack[-1] if stack else ROOT
     if tag not in ("html", "body", "main"):
         beside |= tag in BESIDE or bool(attributes and HIDDEN.search(attributes))
         beside |= tag == "header" and not within
-        if tag != "article" and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())):
+        comments += COMMENTS.search(names) is not None
+        if tag == "form" or tag != "article" and not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())):
             parts = (*parts, at)
-    return Element(tag, f"{tag}.{names}" if names else tag, beside, parts, at if tag == "article" else article)
+    return Element(tag, f"{tag}.{names}" if names else tag, beside, parts, at if tag == "article" else article, comments)
 
 
 def main_text(html: str | None) -> str:
