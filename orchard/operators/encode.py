@@ -4,7 +4,8 @@ A vocabulary orders each categorical column's labels by row count descending, ti
 label ascending in code-point order, which is the order MLlib's ``StringIndexer`` uses.
 It is fitted in one aggregation over all columns at once (an explode to
 ``(feature, label)`` pairs with map-side partial counts), so the cost is one scan and a
-shuffle of at most one row per distinct label per task.
+shuffle of at most one row per distinct label per task. Labels are ranked in range
+partitions, so no task holds all labels of a column.
 
 Rows are encoded by joins to the vocabulary, so a column may have any number of labels;
 Spark broadcasts a small vocabulary and shuffles a large one. Only the wide form, which
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orchard.functions.names import indicator_name, indicator_name_text
+from orchard.operators.ranks import numbered
 from orchard.schema import CATEGORICALS, FeatureGroup
 
 DEFAULT_MAX_LABELS = 10_000
@@ -49,8 +51,7 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICALS, null_la
     if null_label is None:
         pairs = pairs.where(F.col("label").isNotNull())
     counts = pairs.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("feature").orderBy(F.desc("n"), F.asc("label"))
-    return counts.select("feature", "label", "n", (F.row_number().over(order) - 1).alias("idx"))
+    return numbered(counts, [F.desc("n"), F.asc("label")], "idx", "feature").withColumn("idx", F.col("idx").cast("int"))
 
 
 def first_batch(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
@@ -127,8 +128,8 @@ def kept_labels(vocab: DataFrame) -> DataFrame:
     ``column_name`` follows ``indicator_name``; ``collides`` marks kept labels of one column
     whose names coincide, such as ``Male`` and ``male``.
     """
-    last = Window.partitionBy("feature")
-    kept = vocab.withColumn("_last", F.max("idx").over(last)).where(F.col("idx") < F.col("_last"))
+    last = vocab.groupBy("feature").agg(F.max("idx").alias("_last"))  # a row per column
+    kept = vocab.join(F.broadcast(last), "feature").where(F.col("idx") < F.col("_last"))
     named = kept.withColumn("column_name", indicator_name(F.col("feature"), F.col("label")))
     same = Window.partitionBy("feature", "column_name")
     return named.select(
