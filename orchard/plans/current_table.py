@@ -8,12 +8,14 @@ keys, so a key whose latest version is a tombstone (or has a null flag) is absen
 keeping the tombstone row in the state is what stops an older live version merged
 later from bringing the key back.
 
-Storage is plain Parquet, bucketed by a hash of the key. A merge reads and rewrites only
-the buckets its batch touches (one shuffle by key over those buckets plus the batch),
-writes them as a new folder, and then appends one row per rewritten bucket naming that
-folder to a small commit table. A bucket's current state is the folder of its newest
-commit, so readers only ever see committed states, and a merge that dies half way
-leaves the previous states current.
+Storage is a few plain Parquet folders, large ones first. A merge writes its batch as a new
+folder, and with it the last folders that together have outgrown the one before them. A row
+is thus written again only when its folder has about doubled: merges write in proportion to
+their batches, and the number of folders grows with the logarithm of the table's size. Readers
+take the top-1 per key over all folders. Which folders make up the table is a small record that
+each merge adds in one step, so readers never see a half-written state, a merge that dies changes
+nothing, and of two merges at once the later one starts again. Replaced folders stay on disk,
+where earlier readers may still use them, until whoever runs the table removes them.
 """
 
 from __future__ import annotations
@@ -25,98 +27,64 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from orchard.operators import versions
 from orchard.schema import DELETED, KEY, WRITE_TIME
 from orchard.session import run_folder
-from orchard.sources.tables import read_if_exists, read_table
+from orchard.sources.commits import commit_record, newest_record
+from orchard.sources.tables import read_table
 
-BUCKETS = 16
-ROWS_PER_BUCKET = 2_000_000
-COMMITS_SCHEMA = "seq long, bucket int, folder string"
+
+def outgrown(sizes: list[int]) -> int:
+    """How many of the last folders to write again: those from the first that is no larger than all after it."""
+    first, after = len(sizes), 0
+    for i in range(len(sizes) - 1, -1, -1):
+        if i < len(sizes) - 1 and sizes[i] <= after:
+            first = i
+        after += sizes[i]
+    return len(sizes) - first
 
 
 class CurrentTable:
-    """Latest version per key, committed bucket by bucket under ``path``."""
+    """Latest version per key, kept under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema, key: str = KEY, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, schema, key: str = KEY):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
-        # The bucket count is part of the table: a later request for another one is ignored.
-        made = read_if_exists(spark, f"{self.path}/_buckets", "buckets int")
-        self.buckets = buckets if made is None else made.first().buckets
-        self._made = made is not None
-        self._known: tuple[int, dict[int, str]] | None = None
-
-    def bucket_of(self, key_col) -> "F.Column":
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
-
-    def _commits(self) -> DataFrame | None:
-        return read_if_exists(self.spark, f"{self.path}/_commits", COMMITS_SCHEMA)
-
-    def _current(self) -> tuple[int, dict[int, str]]:
-        """Newest commit number and, per bucket, the folder of its newest commit (one row
-        per bucket, so at most ``buckets`` rows reach the driver). Read from the commit
-        table once, then kept up to date by this table's own merges (one writer)."""
-        if self._known is None:
-            commits = self._commits()
-            newest = [] if commits is None else commits.groupBy("bucket").agg(
-                F.max(F.struct("seq", "folder")).alias("c")
-            ).collect()
-            self._known = (max((r.c.seq for r in newest), default=0), {r.bucket: r.c.folder for r in newest})
-        return self._known
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-    def _read(self, folders: dict[int, str]) -> DataFrame:
-        """The committed rows of the given buckets (a bucket whose merge left no rows has
-        no folder and contributes none)."""
-        paths = [f"{folder}/_bucket={b}" for b, folder in sorted(folders.items())]
-        paths = [p for p in paths if self._exists(p)]
-        if not paths:
+
+    def _current(self) -> dict:
+        """The number of merges so far, and the table's folders with their numbers of rows."""
+        return newest_record(self.spark, f"{self.path}/_commits") or {"seq": 0, "folders": [], "rows": []}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def state(self) -> DataFrame:
         """Every key's latest version, tombstones included."""
-        return self._read(self._current()[1])
+        folders = self._current()["folders"]
+        rows = self._read(folders)
+        return versions.latest_versions(rows, self.key) if len(folders) > 1 else rows
 
     def live(self) -> DataFrame:
         """The table as readers see it: live keys only."""
         return self.state().where(F.col(DELETED) == F.lit(False))
 
     def merge(self, batch: DataFrame) -> int:
-        """Upsert a batch of versions (and deletes); returns the new commit number."""
-        seq, folders = self._current()
-        if not self._made:
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(f"{self.path}/_buckets")
-            self._made = True
-        rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self.bucket_of(F.col(self.key)))
-        if self.buckets == 1:
-            touched = [0]
-        else:
-            touched = sorted(r[0] for r in rows.select("_bucket").distinct().collect())
-        if not touched:
-            return seq
-        current = self._read({b: folders[b] for b in touched if b in folders})
-        current = current.withColumn("_bucket", self.bucket_of(F.col(self.key)))
-        merged = versions.latest_versions(current.unionByName(rows), self.key)
-        folder = f"{self.path}/state-{seq + 1:08d}-{uuid.uuid4().hex[:8]}"
-        # After the top-1 each key is one row, so gathering a bucket's rows is safe even for
-        # a hot key; the rebalance lets adaptive execution size about one file per bucket.
-        merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").mode("errorifexists").parquet(folder)
-        commit = [(seq + 1, b, folder) for b in touched]
-        self.spark.createDataFrame(commit, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/_commits"
-        )
-        self._known = (seq + 1, {**folders, **{b: folder for b in touched}})
-        return seq + 1
-
-
-def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """A bucket count that keeps each bucket's state near ``rows_per_bucket`` rows."""
-    return max(1, rows // rows_per_bucket)
+        """Upsert a batch of versions (and deletes); returns the number of merges so far. An empty batch isn't one."""
+        rows = batch.select(*self.schema.fieldNames())
+        while True:
+            now = self._current()
+            kept = len(now["folders"]) - outgrown(now["rows"])
+            again = now["folders"][kept:]
+            folder = f"state-{now['seq'] + 1:09d}-{uuid.uuid4().hex[:8]}"
+            merged = versions.latest_versions(self._read(again).unionByName(rows) if again else rows, self.key)
+            merged.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            size = self._read([folder]).count()
+            if not size:
+                return now["seq"]
+            record = {"seq": now["seq"] + 1, "folders": [*now["folders"][:kept], folder], "rows": [*now["rows"][:kept], size]}
+            if commit_record(self.spark, f"{self.path}/_commits", f"{record['seq']:09d}", record):
+                return record["seq"]
 
 
 def write_quarter(time_col: str = WRITE_TIME):
@@ -130,7 +98,7 @@ def current_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     first (out of order on purpose), with the first round then replayed; returns the
     live rows."""
     log = read_table(spark, root, "feature_log")
-    table = CurrentTable(spark, run_folder(spark, "current_table"), log.schema, buckets=buckets_for(log.count()))
+    table = CurrentTable(spark, run_folder(spark, "current_table"), log.schema)
     rounds = log.select(write_quarter().alias("_round")).distinct().orderBy(F.desc("_round")).collect()
     tagged = log.withColumn("_round", write_quarter())
     for r in rounds:

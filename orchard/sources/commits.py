@@ -45,3 +45,14 @@ def read_records(spark: SparkSession, folder: str) -> list[dict]:
             return []
         raise
     return [json.loads(r.value) for r in sorted(rows, key=lambda r: r.file_name)]
+
+
+def newest_record(spark: SparkSession, folder: str) -> dict | None:
+    """The record with the greatest name; None where nothing was written yet. Reads no other record."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    names = [file.getPath().getName() for file in files.listStatus(place)]
+    newest = max((name for name in names if name.endswith(".json") and name[0] not in "._"), default=None)
+    return newest and json.loads(spark.read.text(f"{folder}/{newest}", wholetext=True).first()[0])

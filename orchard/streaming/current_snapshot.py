@@ -1,28 +1,18 @@
 """A continuously maintained current snapshot of the feature log.
 
-Log versions arrive as a stream, possibly late and out of order. A streaming
-aggregation keeps, per key, the first-ranked version seen so far (the maximum of the
-version struct) in the checkpointed state store; in update mode each micro-batch emits
-the keys whose state it touched, and those rows are merged into a ``CurrentTable``.
-Because that merge is itself a top-1 per key, replaying a micro-batch after a failure
-changes nothing, and the final table does not depend on arrival order.
+Log versions arrive as a stream, possibly late and out of order, and every micro-batch is
+merged into a ``CurrentTable``. Because that merge keeps the first-ranked version per key,
+replaying a micro-batch after a failure changes nothing, the final table does not depend
+on arrival order, and the stream itself needs no state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orchard.operators.versions import latest_fields, latest_struct
-from orchard.plans.current_table import BUCKETS, CurrentTable
-from orchard.schema import KEY
-
-
-def latest_per_key(stream: DataFrame, key: str = KEY) -> DataFrame:
-    """Streaming aggregation: each key's first-ranked version so far, as log rows."""
-    cols = stream.columns
-    return stream.groupBy(key).agg(F.max(latest_struct(cols)).alias("_best")).select(*latest_fields(F.col("_best"), cols))
+from orchard.plans.current_table import CurrentTable
 
 
 def start_current_snapshot(
@@ -33,20 +23,19 @@ def start_current_snapshot(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_trigger: int | None = 1,
-    buckets: int = BUCKETS,
 ) -> tuple[StreamingQuery, CurrentTable]:
     """Start maintaining the current table from log files arriving under ``log_dir``."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    table = CurrentTable(spark, table_path, schema, buckets=buckets)
+    table = CurrentTable(spark, table_path, schema)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         table.merge(batch)
 
     writer = (
-        latest_per_key(reader.parquet(log_dir))
-        .writeStream.outputMode("update")
+        reader.parquet(log_dir)
+        .writeStream
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(merge)
     )

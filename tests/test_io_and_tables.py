@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import glob
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from orchard.operators import versions
-from orchard.plans.current_table import CurrentTable
+from orchard.plans.current_table import CurrentTable, outgrown
 from orchard.plans.feature_engineering import DEFAULT_GROUP, encode_landing
 from orchard.schema import FeatureGroup
 from orchard.sources.feature_log import (
@@ -69,7 +70,7 @@ def test_current_table_is_order_independent_and_replay_safe(spark, scratch_dir):
     ]
     results = []
     for i, order in enumerate([(0, 1, 2), (2, 1, 0), (1, 2, 0, 0, 1)]):
-        table = CurrentTable(spark, f"{scratch_dir}/t{i}", batches[0].schema, buckets=3)
+        table = CurrentTable(spark, f"{scratch_dir}/t{i}", batches[0].schema)
         for j in order:
             table.merge(batches[j])
         results.append(sorted((r.customer_id, r.v) for r in table.live().collect()))
@@ -154,13 +155,13 @@ def test_streaming_snapshot_restarts_from_its_checkpoint(spark, sf, scratch_dir)
 
 def test_current_table_merges_an_empty_batch(spark, scratch_dir):
     empty = _rows(spark, [])
-    table = CurrentTable(spark, f"{scratch_dir}/t", empty.schema, buckets=1)
+    table = CurrentTable(spark, f"{scratch_dir}/t", empty.schema)
     table.merge(empty)
     assert table.live().count() == 0
     table.merge(_rows(spark, [("a", 1, "2024-01-01T00:00:00.000Z", 1, False, 2024, "01", "01", "00")]))
     table.merge(empty)
     assert [r.customer_id for r in table.live().collect()] == ["a"]
-    again = CurrentTable(spark, f"{scratch_dir}/t", empty.schema, buckets=1)
+    again = CurrentTable(spark, f"{scratch_dir}/t", empty.schema)
     assert [r.customer_id for r in again.live().collect()] == ["a"]
 
 
@@ -191,26 +192,61 @@ def test_batch_and_streaming_appends_share_one_log(spark, sf, scratch_dir):
     assert read_feature_log(spark, f"{scratch_dir}/log", group.log_schema).count() == whole + batch.count()
 
 
-def test_reopened_table_keeps_its_buckets(spark, sf, scratch_dir):
+def test_reopened_table_goes_on_from_its_last_merge(spark, sf, scratch_dir):
     log = read_table(spark, sf, "feature_log")
-    CurrentTable(spark, f"{scratch_dir}/t", log.schema, buckets=2).merge(log)
-    again = CurrentTable(spark, f"{scratch_dir}/t", log.schema, buckets=5)
-    again.merge(log.limit(3))
+    assert CurrentTable(spark, f"{scratch_dir}/t", log.schema).merge(log) == 1
+    again = CurrentTable(spark, f"{scratch_dir}/t", log.schema)
+    assert again.merge(log.limit(3)) == 2
     want = versions.latest_snapshot(log)
-    assert again.buckets == 2
     assert again.live().exceptAll(want).count() == 0 and want.exceptAll(again.live()).count() == 0
 
 
 def test_a_read_error_stops_a_merge(spark, sf, scratch_dir):
     log = read_table(spark, sf, "feature_log").limit(10)
-    CurrentTable(spark, f"{scratch_dir}/t", log.schema, buckets=1).merge(log)
-    for file in glob.glob(f"{scratch_dir}/t/_commits/*.parquet"):
+    CurrentTable(spark, f"{scratch_dir}/t", log.schema).merge(log)
+    for file in glob.glob(f"{scratch_dir}/t/_commits/*.json"):
         with open(file, "wb") as damaged:  # made up: a file that storage returns cut short
-            damaged.write(b"PAR1")
-    with pytest.raises(Exception, match="_commits|footer|Parquet|parquet"):
+            damaged.write(b'{"seq": 1, "fol')
+    with pytest.raises(Exception, match="checksum|Checksum|Unterminated"):
         CurrentTable(spark, f"{scratch_dir}/t", log.schema).merge(log)
 
 
+def _version(i: int, write: int, deleted: bool = False) -> tuple:
+    return (f"c{i}", write, "2024-01-01T00:00:00.000Z", write, deleted, 2024, "01", "01", "00")
+
+
+def test_small_merges_leave_large_folders_alone(spark, scratch_dir):
+    base = _rows(spark, [_version(i, 1) for i in range(100)])
+    table = CurrentTable(spark, scratch_dir, base.schema)
+    table.merge(base)
+    first = table._current()["folders"][0]
+    for write in range(2, 9):
+        table.merge(_rows(spark, [_version(write, write, deleted=write % 2 == 0), _version(0, write)]))
+        now = table._current()
+        assert now["folders"][0] == first and sum(now["rows"][1:]) <= 2 * write
+        assert len(now["folders"]) <= 4
+    expected = {f"c{i}": i if i in (3, 5, 7) else 1 for i in range(100) if i not in (2, 4, 6, 8)} | {"c0": 8}
+    assert {r.customer_id: r.v for r in table.live().collect()} == expected
+
+
+def test_folders_stay_few_and_rows_are_seldom_written_again():
+    sizes, written = [], 0
+    for _ in range(1000):
+        again = outgrown(sizes)
+        size = 1 + sum(sizes[len(sizes) - again:])
+        sizes, written = [*sizes[: len(sizes) - again], size], written + size
+        assert len(sizes) <= 12
+    assert sum(sizes) == 1000 and written < 12_000
+
+
+def test_of_two_merges_at_once_none_is_lost(spark, scratch_dir):
+    batches = [_rows(spark, [_version(i, i)]) for i in range(4)]
+    with ThreadPoolExecutor(4) as jobs:
+        done = list(jobs.map(lambda b: CurrentTable(spark, scratch_dir, b.schema).merge(b), batches))
+    assert sorted(done) == [1, 2, 3, 4]
+    assert CurrentTable(spark, scratch_dir, batches[0].schema).live().count() == 4
+
+
 def test_cutoffs_ignore_partitions_that_disagree_with_the_event_time(spark, sf):
     row = read_table(spark, sf, "feature_log").where("created_time < '2024-06'").limit(1)
     odd = row.withColumn("month", F.lit("12"))
