@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orchard.operators import evaluate, forest, registry, versions
+from orchard.operators.importance import shuffled_accuracy
 from orchard.operators.split import stratified_split
 from orchard.schema import KEY, LABEL, LOG_V1_FEATURES, FeatureGroup
 from orchard.session import build_session, checkpoint_root, run_folder
@@ -82,7 +83,7 @@ class ModelRegistry:
         return self.spark.createDataFrame([tuple(r[c] for c in columns) for r in self._records(model_name)], VERSION_COLUMNS)
 
     def register(
-        self, model_name: str, run_id: str, experiment: str, accuracy: float, model_path: str, log_state: str | None = None
+        self, model_name: str, run_id: str, experiment: str, accuracy: float | None, model_path: str, log_state: str | None = None
     ) -> int:
         """The run's version, which is a new one unless the run has one already."""
         while True:
@@ -93,11 +94,22 @@ class ModelRegistry:
             version = max((r["version"] for r in known), default=0) + 1
             record = {
                 "model_name": model_name, "version": version, "run_id": run_id, "experiment": experiment,
-                "accuracy": float(accuracy), "model_path": model_path, "log_state": log_state,
+                "accuracy": accuracy, "model_path": model_path, "log_state": log_state,
             }
             if commit_record(self.spark, f"{self.path}/{quote(model_name, safe='')}", f"{version:09d}", record):
                 return version
 
+    def restore(self, model_name: str, version: int) -> int:
+        """Make an earlier version the champion again, under the next number, which is returned."""
+        while True:
+            known = self._records(model_name)
+            record = next((r for r in known if r["version"] == version), None)
+            if record is None:
+                raise LookupError(f"model {model_name!r} has no version {version}")
+            newest = max(r["version"] for r in known) + 1
+            if commit_record(self.spark, f"{self.path}/{quote(model_name, safe='')}", f"{newest:09d}", record | {"version": newest}):
+                return newest
+
     def resolve(self, model_name: str, version: int | None = None) -> str:
         """The model path of a given version, else of the champion; raises if neither exists."""
         found = [r for r in self._records(model_name) if version in (None, r["version"])]
@@ -260,6 +272,31 @@ def train_forest(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(forest.feature_importances(model), "feature string, importance double")
 
 
+def feature_importance(spark: SparkSession, root: str, group: str = "customer-profile-v1") -> DataFrame:
+    """What each customer attribute adds to the held-out accuracy of a forest trained as of the training cutoff.
+
+    An attribute's features are shuffled together; accuracy and importance are null where a
+    class has too few rows to train on.
+    """
+    declared = read_table(spark, root, "feature_defs").where((F.col("group_name") == group) & F.col("role").isin("measure", "indicator"))
+    attributes: dict[str, list[str]] = {}
+    for d in declared.dropDuplicates(["feature_name"]).orderBy("position").collect():
+        attributes.setdefault(d.source_column, []).append(d.feature_name)
+    snap = written(spark, labelled(versions.snapshot_as_of(read_table(spark, root, "feature_log"), TRAINING_CUTOFF)), "snapshot")
+    classes = [r["count"] for r in snap.groupBy(LABEL).count().collect()]
+    found: dict[str | None, float] = {}
+    if len(classes) == 2 and min(classes) > 1:
+        split = written(spark, split_snapshot(snap), "importance_split")
+        model = fit_on_train(split, [name for names in attributes.values() for name in names])
+        found = shuffled_accuracy(model, split.where(F.col("split") == "test"), attributes, KEY)
+    accuracy = found.get(None)
+    rows = [
+        (name, len(names), -(-sum(classes) // 5), accuracy, accuracy - found[name] if found else None)
+        for name, names in attributes.items()
+    ]
+    return spark.createDataFrame(rows, "source_column string, features long, test_rows long, accuracy double, importance double")
+
+
 def predict_holdout(spark: SparkSession, root: str) -> DataFrame:
     """The held-out test rows predicted by the forest fitted on the training rows."""
     split, model = _current_split_model(spark, root)
