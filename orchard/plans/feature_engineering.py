@@ -23,6 +23,7 @@ Command line::
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -60,8 +61,10 @@ def conform_landing(landing: DataFrame) -> DataFrame:
     return landing.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields])
 
 
-def encode_landing(landing: DataFrame, group: FeatureGroup, time_col: str = "landed_at", write_millis: int | None = None) -> DataFrame:
-    """Log rows, in the group's column order, for every landed row with a customer id."""
+def encode_landing(
+    landing: DataFrame, group: FeatureGroup, time_col: str = "landed_at", write_millis: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Log rows, in the group's column order and then the columns to ``keep``, for every landed row with a customer id."""
     at = F.col(time_col)
     written: Column = F.lit(write_millis).cast("long") if write_millis is not None else epoch_millis(at)
     accepted = landing.where(F.col(KEY).isNotNull())
@@ -77,8 +80,9 @@ def encode_landing(landing: DataFrame, group: FeatureGroup, time_col: str = "lan
         written.alias(WRITE_TIME),
         F.lit(False).alias(DELETED),
         *[v.alias(k) for k, v in parts.items()],
+        *keep,
     )
-    return rows.select(*group.log_columns)
+    return rows.select(*group.log_columns, *keep)
 
 
 def quarantined(landing: DataFrame) -> DataFrame:
