@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 256
-ROW_BLOCK = 8192
+#: Vectors in a block of queries or rows, and numbers in either; long vectors make smaller blocks.
+QUERY_BLOCK, ROW_BLOCK = 256, 8192
+MOST_NUMBERS = 1 << 20
 
 
 def integer_vectors(vectors: Column, scale: int) -> Column:
@@ -56,47 +57,54 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return out
 
 
+def _blocks(vectors: DataFrame, size: int) -> int:
+    """How many blocks hold all vectors."""
+    rows, numbers = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    return max(1, -(-rows // size), -(-numbers // MOST_NUMBERS))
+
+
 def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query: query_id, rank, vec_id, score.
 
     Both inputs hold ``vec_id`` and ``vector`` (integers). Rows whose id or vector is null
     take no part, nor does a row under the query's own id; missing components count as 0.
     Ties go to the smaller id; a repeated row counts as often as it comes, and of queries with
-    one id the smallest vector is asked. Other columns are ignored. Queries are cut into blocks, and each block meets every block of rows once.
+    one id the smallest vector is asked. Other columns are ignored. The queries travel to
+    every block of rows; the rows themselves are shuffled only to form blocks.
     """
     known = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    queries = queries.where(known).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    rows = rows.where(known).select("vec_id", "vector")
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    queries, rows = queries.where(known), rows.where(known)
+    asked, blocks = _blocks(queries, QUERY_BLOCK), _blocks(rows, ROW_BLOCK)
+    tasks = min(blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    row_blocks = (
+        rows.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
+        .withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks).cast("long")))
+        .repartition(tasks, "block").groupBy("block")
+        .agg(F.collect_list(F.struct("vec_id", "vector", "copies")).alias("rows"))
+    )
     query_blocks = (
-        queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        .groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(asked))).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        .select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+        .repartition(tasks, "block")
     )
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), ROW_BLOCK):
-                columns = batch.slice(at, ROW_BLOCK).columns
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.concat_arrays([c])) for c in columns]
-                yield pa.RecordBatch.from_arrays(lists, ["ids", "vectors"])
-
-    row_blocks = rows.mapInArrow(gather, "ids array<long>, vectors array<array<long>>")
-    pairs = row_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(query_blocks, "block")
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                asked = batch.column("queries")[i].values
-                ids = batch.column("ids")[i].values.to_numpy()
-                own = asked.field("vec_id").to_numpy()
-                scores = term_scores(_matrix(asked.field("vector")), _matrix(batch.column("vectors")[i].values))
-                for query, line in zip(own, scores, strict=True):
+                asked, known = batch.column("queries")[i].values, batch.column("rows")[i].values
+                ids, copies = known.field("vec_id").to_numpy(), known.field("copies").to_numpy()
+                scores = term_scores(_matrix(asked.field("vector")), _matrix(known.field("vector")))
+                for query, line in zip(asked.field("vec_id").to_numpy(), scores, strict=True):
                     best = best_rows(line, ids, query, k)
+                    best = np.repeat(best, np.minimum(copies[best], k))[:k]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(best), query)), pa.array(ids[best]), pa.array(line[best])],
                         ["query_id", "vec_id", "score"],
                     )
 
-    found = pairs.select("queries", "ids", "vectors").mapInArrow(search, "query_id long, vec_id long, score long")
+    pairs = query_blocks.join(row_blocks.hint("merge"), "block").select("queries", "rows")  # Spark can't tell how large the queries' copies are
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

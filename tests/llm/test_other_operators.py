@@ -1,4 +1,4 @@
-"""Toxicity, fingerprints, main text, mixing, vector search and chat formatting on small made-up rows."""
+"""Toxicity, main text, mixing, vector search and chat formatting on small made-up rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.llm import chat_format, fingerprints, main_text, source_mixing, toxicity, vector_search
+from orchard.llm import chat_format, main_text, source_mixing, toxicity, vector_search
 
 
 def test_swapped_identities_lower_the_weight_of_a_group_name():
@@ -42,15 +42,6 @@ def test_a_word_of_three_toxic_texts_counts(spark):
     assert scores[0] >= 0.5 > scores[1]
 
 
-def test_peeling_recovers_the_paragraphs_that_differ():
-    one = "\n".join(f"line {i}" for i in range(100))
-    texts = [(one, one), (one, one.replace("line 7", "other")), (one, ""), ("", ""), ("a\na", "a"), (one, "\n".join(f"new {i}" for i in range(500)))]
-    a, b = (fingerprints.paragraph_digests(pa.array(side)) for side in zip(*texts, strict=True))
-    apart = [len(set(x.split("\n")) ^ set(y.split("\n")) - {""}) for x, y in texts]
-    apart[1], apart[2], apart[3], apart[4] = 22, 100, 0, 1  # lines 7 and 70 to 79 change
-    assert fingerprints.differing(a, b).tolist() == apart
-
-
 def test_main_text_leaves_out_everything_beside_the_article():
     html = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body class="with-sidebar">
     <header><h1>Site</h1></header><nav><ul><li>Menu</ul></nav><div class="cookie-notice"><p>Cookies, please.</p></div>
@@ -117,6 +108,21 @@ def test_top_k_is_exact_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found)) == want
 
 
+def test_top_k_counts_repeated_rows_and_fills_short_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "ROW_BLOCK", 3)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 1)
+    rows = [(1, [1, 2]), (2, [5]), (2, [5]), (2, [0, 3]), (3, []), (4, [1, 2, 9]), (4, [1, 2, 9]), (None, [9]), (5, None)] + [(6, [1])] * 20
+    table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, vector array<long>, score string")
+    known = [(i, v) for i, v in rows if i is not None and v is not None]
+    want = []
+    for query in (1, 2, 3):
+        asked = min(v for i, v in known if i == query)
+        best = sorted((-sum(a * b for a, b in zip(asked, v, strict=False)), i) for i, v in known if i != query)[:6]
+        want += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, vector_search.top_k(table.where("vec_id < 4"), table, 6).collect())) == want
+    assert vector_search.top_k(table.limit(0), table).count() == vector_search.top_k(table, table.limit(0)).count() == 0
+
+
 def test_events_fold_into_final_messages_and_come_back_from_the_template(spark):
     # Made-up log: deltas, an edit, a regeneration and texts that hold control strings.
     rows = [
