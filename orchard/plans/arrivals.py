@@ -1,8 +1,8 @@
-"""Streaming and resumable-ingest queries over a folder of tables.
+"""Jobs over files that arrive one after another.
 
-The tables are single Parquet files, so each query first lays its input out as files
-arriving over time (one folder per landing batch, per request file or per write
-quarter) and then runs the library's streaming job over that landing folder.
+Each lands the rows of a table, unchanged, as files in the order in which they came (a
+folder for each landing batch, request file or quarter of writes) and runs the streaming
+job over that folder until nothing is left.
 """
 
 from __future__ import annotations
@@ -16,28 +16,16 @@ from orchard.plans.current_table import CurrentTable, write_quarter
 from orchard.plans.feature_engineering import DEFAULT_GROUP
 from orchard.plans.training import MODEL_NAME, ModelRegistry, champion_registry
 from orchard.schema import FeatureGroup
-from orchard.session import checkpoint_root
+from orchard.session import run_folder
 from orchard.sources.feature_log import read_group_log
 from orchard.sources.tables import read_table
 from orchard.streaming import current_snapshot, feature_ingest, scoring
 
 
-def _scratch(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/checks/{job}/{uuid.uuid4().hex}"
-
-
-def stage_groups(df: DataFrame, group_col: str, order_col: str, folder: str, groups=None) -> list:
-    """Write each group of rows as its own arrival folder, in ``order_col`` order."""
-    order = (
-        df.groupBy(group_col).agg(F.min(order_col).alias("_o")).orderBy("_o", group_col).select(group_col).collect()
-    )
-    keys = [r[0] for r in order]
-    if groups is not None:
-        keys = [k for k in keys if k in groups]
-    for i, k in enumerate(keys):
-        part = df.where(F.col(group_col) == F.lit(k)) if k is not None else df.where(F.col(group_col).isNull())
-        part.write.parquet(f"{folder}/{i:05d}-{uuid.uuid4().hex[:6]}")
-    return keys
+def land(rows: DataFrame, by: str, time: str, folder: str) -> None:
+    """Write the rows of each ``by`` as a folder of their own, the one with the earliest ``time`` first."""
+    for arrival in rows.groupBy(by).agg(F.min(time).alias("first")).orderBy("first", by).collect():
+        rows.where(F.col(by).eqNullSafe(F.lit(arrival[by]))).write.parquet(f"{folder}/{uuid.uuid4().hex}")
 
 
 def streaming_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +33,8 @@ def streaming_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
     order, into a new partitioned log; returns the log."""
     landing = read_table(spark, root, "customer_landing")
     group = FeatureGroup.from_defs(read_table(spark, root, "feature_defs"), DEFAULT_GROUP)
-    work = _scratch(spark, "streaming_ingest")
-    stage_groups(landing, "batch_id", "landed_at", f"{work}/landing")
+    work = run_folder(spark, "streaming_ingest")
+    land(landing, "batch_id", "landed_at", f"{work}/landing")
     return feature_ingest.ingest_available(
         spark, f"{work}/landing", group, f"{work}/log", f"{work}/quarantine", f"{work}/checkpoint"
     )
@@ -58,14 +46,13 @@ def resume_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
     row with an id exactly once."""
     landing = read_table(spark, root, "customer_landing")
     group = FeatureGroup.from_defs(read_table(spark, root, "feature_defs"), DEFAULT_GROUP)
-    work = _scratch(spark, "resume_ingest")
-    ids = [r[0] for r in landing.select("batch_id").distinct().orderBy("batch_id").collect()]
-    first, rest = set(ids[: len(ids) // 2]), set(ids[len(ids) // 2 :])
+    work = run_folder(spark, "resume_ingest")
+    middle = landing.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     args = (f"{work}/landing", group, f"{work}/log", f"{work}/quarantine", f"{work}/checkpoint")
-    stage_groups(landing, "batch_id", "landed_at", f"{work}/landing/a", first)
-    feature_ingest.ingest_available(spark, *args)
-    stage_groups(landing, "batch_id", "landed_at", f"{work}/landing/b", rest)
-    feature_ingest.ingest_available(spark, *args)
+    early = F.coalesce(F.col("batch_id") <= middle, F.lit(False))
+    for part in (early, ~early):
+        land(landing.where(part), "batch_id", "landed_at", f"{work}/landing")
+        feature_ingest.ingest_available(spark, *args)
     feature_ingest.ingest_available(spark, *args)
     return read_group_log(spark, f"{work}/log", group)
 
@@ -74,7 +61,7 @@ def streaming_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Log versions streamed newest write quarter first into a continuously maintained
     current table; returns its live rows."""
     log = read_table(spark, root, "feature_log")
-    work = _scratch(spark, "streaming_snapshot")
+    work = run_folder(spark, "streaming_snapshot")
     staged = log.withColumn("_round", write_quarter())
     rounds = [r[0] for r in staged.select("_round").distinct().orderBy(F.desc("_round")).collect()]
     for i, r in enumerate(rounds):
@@ -92,8 +79,8 @@ def streaming_scoring(spark: SparkSession, root: str) -> DataFrame:
     requests = read_table(spark, root, "score_requests")
     log = read_table(spark, root, "feature_log")
     model = forest.load_model(spark, ModelRegistry(spark, champion_registry(spark, root)).resolve(MODEL_NAME))
-    work = _scratch(spark, "streaming_scoring")
-    stage_groups(requests, "request_file", "requested_at", f"{work}/requests")
+    work = run_folder(spark, "streaming_scoring")
+    land(requests, "request_file", "requested_at", f"{work}/requests")
     table = CurrentTable(spark, f"{work}/table", log.schema)
     table.merge(log)
     query = scoring.start_scoring(
