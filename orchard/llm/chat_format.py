@@ -23,20 +23,18 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, message_id, seq, kind, role and text. Events of a message apply
     in the order of ``seq`` (null first; ties by role, then text). A message stands where its
     first event stands and takes the last role that an event names. A null text is empty, a
-    null kind a message. A null conversation or message id is an id of its own. Other
-    columns are ignored.
+    null kind a message. A null conversation or message id is an id of its own. A repeated
+    event applies again, so a delta that comes twice adds its text twice. Other columns are
+    ignored.
     """
     kind = F.coalesce("kind", F.lit(MESSAGE))
     event = F.struct("seq", "role", F.coalesce("text", F.lit("")).alias("text"), (kind != DELTA).alias("anew"))
     messages = events.groupBy("conv_id", "message_id").agg(F.array_sort(F.collect_list(event)).alias("events"))
-    final = F.aggregate(
-        "events",
-        F.struct(F.lit(None).cast("string").alias("role"), F.array().cast("array<string>").alias("parts")),
-        lambda done, e: F.struct(
-            F.coalesce(e["role"], done["role"]).alias("role"),
-            F.when(e["anew"], F.array(e["text"])).otherwise(F.concat(done["parts"], F.array(e["text"]))).alias("parts"),
-        ),
-        lambda done: F.struct(done["role"].alias("role"), F.array_join(done["parts"], "").alias("text")),
+    starts = F.array_position(F.reverse(F.transform("events", lambda e: e["anew"])), True)
+    last = F.slice("events", F.when(starts > 0, F.size("events") - starts + 1).otherwise(1).cast("int"), F.size("events"))
+    roles = F.array_compact(F.transform("events", lambda e: e["role"]))
+    final = F.struct(
+        F.try_element_at(roles, F.lit(-1)).alias("role"), F.array_join(F.transform(last, lambda e: e["text"]), "").alias("text")
     )
     placed = messages.select("conv_id", F.col("events")[0]["seq"].alias("seq"), final.alias("m"), "message_id")
     row = F.struct("seq", "m.role", "m.text", "message_id")
