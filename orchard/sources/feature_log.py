@@ -26,6 +26,8 @@ from orchard.sources.commits import commit_record, read_records
 
 APPEND_ID = "append_id"
 FOLDER = "append_folder"
+#: Sizes that a Bloom filter may take, each half of the one before, from 1 MB down to 256 bytes.
+BLOOM_SIZES = 13
 #: Records of finished compactions, in a folder that Spark's readers skip, and how their appends are named.
 COMPACTIONS, COMPACTED = "_compactions", "compacted-"
 
@@ -34,14 +36,19 @@ def append_once(df: DataFrame, path: str, append_id: str | None = None, partitio
     """Append rows under an id; the same rows appended again under that id change nothing.
 
     Files are sorted by the ``lookup`` column and carry Bloom filters of it, so that a search
-    for a few of its values skips most of what they hold.
+    for a few of its values skips most of what they hold. Each filter is as large as its file's
+    values need: at the fixed default of 1 MB the filters of many small files outweigh all rows.
     """
     rows = df.withColumn(APPEND_ID, F.lit(append_id or uuid.uuid4().hex))
     if lookup:
         rows = rows.sortWithinPartitions(APPEND_ID, *partitions, lookup)
     writer = rows.write.partitionBy(APPEND_ID, *partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if lookup:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+        writer = (
+            writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+            .option("parquet.bloom.filter.adaptive.enabled", "true")
+            .option(f"parquet.bloom.filter.candidates.number#{lookup}", str(BLOOM_SIZES))
+        )
     writer.parquet(path)
 
 

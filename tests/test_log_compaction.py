@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,11 @@ def test_every_different_row_stays_once_in_fewer_files(spark, log):
     assert compact_feature_log(spark, log, schema) == 0
 
 
+def test_files_of_few_rows_take_few_bytes(log):
+    files = list(Path(log).rglob("*.parquet"))
+    assert files and max(file.stat().st_size for file in files) < 20_000
+
+
 def test_only_hours_written_since_are_merged_again(spark, log):
     schema = versions(spark).schema
     compact_feature_log(spark, log, schema)
