@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orchard.operators import forest
+from orchard.operators.ranks import numbered
 from orchard.plans.current_table import CurrentTable, write_quarter
 from orchard.plans.feature_engineering import DEFAULT_GROUP
 from orchard.plans.training import MODEL_NAME, ModelRegistry, champion_registry
@@ -21,11 +22,32 @@ from orchard.sources.feature_log import read_group_log
 from orchard.sources.tables import read_table
 from orchard.streaming import current_snapshot, feature_ingest, scoring
 
+ARRIVAL = "arrival_number"
+
 
 def land(rows: DataFrame, by: str, time: str, folder: str) -> None:
-    """Write the rows of each ``by`` as a folder of their own, the one with the earliest ``time`` first."""
-    for arrival in rows.groupBy(by).agg(F.min(time).alias("first")).orderBy("first", by).collect():
-        rows.where(F.col(by).eqNullSafe(F.lit(arrival[by]))).write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    """Write the rows of each ``by`` as a folder of their own, the one with the earliest ``time`` first.
+
+    All folders come from one pass over the rows. Their files then get modification times in
+    the order of arrival, a millisecond apart, which is the order in which a stream reads them.
+    """
+    spark, landed = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    first = rows.groupBy(F.col(by).alias("_by")).agg(F.min(time).alias("_first"))
+    arrivals = numbered(first, [F.col("_first"), F.col("_by")], ARRIVAL).select("_by", ARRIVAL)
+    placed = rows.join(F.broadcast(arrivals), F.col(by).eqNullSafe(F.col("_by"))).select(*rows.columns, ARRIVAL)
+    placed.hint("rebalance", ARRIVAL).write.partitionBy(ARRIVAL).parquet(landed)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(landed).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = files.listFiles(hadoop.Path(landed), True)
+    times = {}
+    while written.hasNext():
+        file = written.next()
+        path = file.getPath()
+        if path.getParent().getName().startswith(f"{ARRIVAL}="):
+            times[path] = (int(path.getParent().getName().split("=")[1]), file.getModificationTime())
+    begin = min((modified for _, modified in times.values()), default=0)
+    for path, (number, _) in times.items():
+        files.setTimes(path, begin + number, -1)
 
 
 def streaming_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
