@@ -94,6 +94,14 @@ def test_model_beats_the_majority_and_predicts_known_labels(trained):
     assert {r[0] for r in scored.select(forest.PREDICTED_LABEL).distinct().collect()} <= {"0", "1"}
 
 
+def test_training_rows_lie_in_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(forest, "PARTITION_ROWS", 100)
+    rows = spark.range(4000).select("id", F.lit(1).alias("x"), F.lit("0").alias("target"))
+    dealt = forest._dealt_out(rows, ["x"], "target")
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert dealt.columns == ["x", "target"] and sum(sizes) == 4000 and max(sizes) < 200
+
+
 def test_same_predictions_after_save_and_load(spark, trained, scratch_dir):
     split, model = trained
     forest.save_model(model, scratch_dir, example=split)
