@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from orchard.llm import repeated_passages, shingle_join
+from orchard.llm import repeated_passages, shared_keys, shingle_join
 
 
 def words_of(text):
@@ -124,3 +125,12 @@ def test_automaton_knows_the_first_owner_of_every_window():
         words = text.split()
         want = [grams.get(tuple(words[i : i + 3]), 2**63 - 1) for i in range(len(words) - 2)]
         assert automaton.first_owners(words, 3) == want
+
+
+def test_filter_grows_with_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "FILTER_BITS", 1 << 15)
+    keys = spark.range(30_000).select(F.xxhash64("id").alias("key"))
+    others = spark.range(30_000, 60_000).select(F.xxhash64("id").alias("key"))
+    found = shared_keys.key_filter(keys)
+    held, passed = (found.passes(df.toPandas()["key"].to_numpy().view("uint64")).mean() for df in (keys, others))
+    assert held == 1 and passed < 0.1
