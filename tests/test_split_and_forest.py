@@ -179,6 +179,23 @@ def test_batch_score_needs_no_champion(spark, data_dir, monkeypatch):
     assert scoring.batch_score(spark, root).count() == live > 0
 
 
+def test_a_run_scores_its_held_out_rows_once(spark, data_dir, scratch_dir, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def classify(age):
+        scored.add(1)
+        return "1"
+
+    monkeypatch.setattr(training, "fit_on_train", lambda *args: None)
+    monkeypatch.setattr(forest, "save_model", lambda *args, **kwargs: None)
+    monkeypatch.setattr(forest, "predict", lambda model, df: df.withColumn(forest.PREDICTED_LABEL, classify("age")))
+    log = read_table(spark, f"{data_dir}/sf0.001", "feature_log")
+    run = training.run_training(spark, log, training.TRAINING_CUTOFF, "once", scratch_dir)
+    assert scored.value == run.test_rows > 0
+    assert training.logged_metrics(spark, run.metrics_path, "once").count() == 13
+
+
 def test_scoring_trains_only_where_the_log_has_no_run(spark, scratch_dir, monkeypatch):
     runs = []
 
