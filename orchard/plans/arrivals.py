@@ -16,7 +16,7 @@ from orchard.operators.ranks import numbered
 from orchard.plans.current_table import CurrentTable, write_quarter
 from orchard.plans.feature_engineering import DEFAULT_GROUP
 from orchard.plans.training import MODEL_NAME, ModelRegistry, champion_registry
-from orchard.schema import FeatureGroup
+from orchard.schema import KEY, FeatureGroup
 from orchard.session import run_folder
 from orchard.sources.feature_log import read_group_log
 from orchard.sources.tables import read_table
@@ -79,15 +79,23 @@ def resume_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_group_log(spark, f"{work}/log", group)
 
 
+def land_by_quarter(log: DataFrame, folder: str) -> None:
+    """Write the log's versions by the quarter that wrote them, the newest first.
+
+    A quarter takes as many files as its size asks for, because whoever reads a file ranks all its rows at once.
+    """
+    staged = log.withColumn("_round", write_quarter())
+    rounds = [r[0] for r in staged.select("_round").distinct().orderBy(F.desc("_round")).collect()]
+    for i, r in enumerate(rounds):
+        staged.where(F.col("_round") == r).drop("_round").hint("rebalance", KEY).write.parquet(f"{folder}/{i:05d}")
+
+
 def streaming_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Log versions streamed newest write quarter first into a continuously maintained
     current table; returns its live rows."""
     log = read_table(spark, root, "feature_log")
     work = run_folder(spark, "streaming_snapshot")
-    staged = log.withColumn("_round", write_quarter())
-    rounds = [r[0] for r in staged.select("_round").distinct().orderBy(F.desc("_round")).collect()]
-    for i, r in enumerate(rounds):
-        staged.where(F.col("_round") == r).drop("_round").repartition(2).write.parquet(f"{work}/log/{i:05d}")
+    land_by_quarter(log, f"{work}/log")
     query, table = current_snapshot.start_current_snapshot(
         spark, f"{work}/log", log.schema, f"{work}/table", f"{work}/checkpoint", files_per_trigger=3
     )
